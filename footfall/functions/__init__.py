@@ -1,6 +1,6 @@
 """Column expressions: tags, clock time, reprojection, containment and distance."""
 
-from footfall.functions.geodesic import geodesic_distance_km, geodesic_distance_m
+from footfall.functions.geodesic import geodesic_distance_km, geodesic_distance_m, geodesic_distance_m_expr
 from footfall.functions.geometry import (
     bbox,
     contains_point,
@@ -36,6 +36,7 @@ __all__ = [
     "event_timestamp",
     "geodesic_distance_km",
     "geodesic_distance_m",
+    "geodesic_distance_m_expr",
     "has_coordinates",
     "has_tags",
     "is_clock_time",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.tags import has_tags, tag
 from footfall.operators.dedupe import events_once
-from footfall.operators.spatial import reproject_polygons, spatial_join
+from footfall.operators.spatial import grid_levels, reproject_polygons, spatial_join
 from footfall.sources.schemas import EVENT_COLUMNS
 
 
@@ -63,11 +63,13 @@ def objects_with_building_rows(polygons: DataFrame, grid: GridOptions = DEFAULT_
 
 
 def match_points(events: DataFrame, polygons: DataFrame, raw_checkins: DataFrame | None = None,
-                 grid: GridOptions = DEFAULT_GRID) -> DataFrame:
+                 grid: GridOptions = DEFAULT_GRID, levels: list[int] | None = None) -> DataFrame:
     """Every (event, polygon row) pair where the polygon contains the event's point.
 
     ``raw_checkins`` (the undeduplicated scan) is used only to find hot grid cells, so
-    counting point density never re-runs the de-duplication shuffle.
+    counting point density never re-runs the de-duplication shuffle.  ``levels`` (from
+    ``polygon_levels``) skips probing ``polygons``; pass it when ``polygons`` depends on
+    an expensive plan, so the probe does not run that plan a second time.
     """
     return spatial_join(
         events,
@@ -80,4 +82,10 @@ def match_points(events: DataFrame, polygons: DataFrame, raw_checkins: DataFrame
         density=raw_checkins,
         rows_per_split=grid.rows_per_split,
         max_hot_cells=grid.max_hot_cells,
+        levels=levels,
     )
+
+
+def polygon_levels(polygons: DataFrame, grid: GridOptions = DEFAULT_GRID) -> list[int]:
+    """The grid levels a polygon layer needs (a tiny job over the polygons only)."""
+    return grid_levels(polygons, "way", grid.cell_size, grid.max_cells_per_axis)

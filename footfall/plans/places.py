@@ -27,6 +27,7 @@ from footfall.plans.common import (
     GridOptions,
     match_points,
     objects_with_building_rows,
+    polygon_levels,
     tagged_polygons,
 )
 
@@ -65,10 +66,11 @@ def category_visits(events: DataFrame, polygons: DataFrame, winner: DataFrame,
     of ``busiest_amenity_building``; its amenity is applied as a semi-join, which
     broadcasts the single row.
     """
-    polys = tagged_polygons(polygons, "building", grid=grid)
-    polys = polys.join(F.broadcast(winner.select("amenity").where(F.col("amenity").isNotNull())),
-                       "amenity", "left_semi")
-    return match_points(events, polys, raw_checkins, grid)
+    buildings = tagged_polygons(polygons, "building", grid=grid)
+    levels = polygon_levels(buildings, grid)
+    polys = buildings.join(F.broadcast(winner.select("amenity").where(F.col("amenity").isNotNull())),
+                           "amenity", "left_semi")
+    return match_points(events, polys, raw_checkins, grid, levels)
 
 
 def visits_by_date(visits: DataFrame) -> DataFrame:
