@@ -73,6 +73,25 @@ def bbox(way) -> Column:
     )
 
 
+def reproject_bbox(box, source_srid: int = 3857) -> Column:
+    """A bounding box in degrees from one in ``source_srid``.
+
+    The spherical Mercator inverse is monotonic in each axis, so the box of the
+    reprojected vertices is the reprojection of the box's corners: four scalar
+    transforms instead of one per vertex.
+    """
+    b = _col(box)
+    if source_srid == 4326:
+        return b
+    if source_srid != 3857:
+        raise ValueError(f"unsupported source SRID {source_srid}; expected 3857 or 4326")
+    low = mercator_to_degrees(F.struct(b["min_x"].alias("x"), b["min_y"].alias("y")))
+    high = mercator_to_degrees(F.struct(b["max_x"].alias("x"), b["max_y"].alias("y")))
+    return F.struct(
+        low["x"].alias("min_x"), low["y"].alias("min_y"), high["x"].alias("max_x"), high["y"].alias("max_y")
+    )
+
+
 def _ring_state(ring: Column, px: Column, py: Column) -> Column:
     """-1 when the point lies on the ring, else the number of ring edges that a ray
     from the point towards +x crosses.

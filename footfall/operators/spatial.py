@@ -26,6 +26,10 @@ from footfall.functions.geometry import bbox, contains_point, has_coordinates, r
 _LEVEL, _CX, _CY, _SALT = "_sj_level", "_sj_cx", "_sj_cy", "_sj_salt"
 _BOX, _NSALT = "_sj_box", "_sj_nsalt"
 
+# Polygons may carry their bounding box, already in the join's coordinates, in this
+# column; the join then skips computing it from the vertices.
+BOX_COLUMN = _BOX
+
 
 def reproject_polygons(polygons: DataFrame, col: str = "way", source_srid: int = 3857) -> DataFrame:
     """Replace ``col`` by its EPSG:4326 version (identity when already in 4326)."""
@@ -41,6 +45,8 @@ def _grid(value: Column, size: Column) -> Column:
 
 
 def _with_level(polygons: DataFrame, way: str, cell_size: float, max_cells_per_axis: int) -> DataFrame:
+    """Adds the bounding box (unless the polygons already carry one in ``_sj_box``)
+    and the grid level each polygon needs."""
     box = F.col(_BOX)
     span0 = F.greatest(
         _grid(box["max_x"], F.lit(cell_size)) - _grid(box["min_x"], F.lit(cell_size)) + 1,
@@ -49,9 +55,9 @@ def _with_level(polygons: DataFrame, way: str, cell_size: float, max_cells_per_a
     level = F.when(span0 <= max_cells_per_axis, F.lit(0)).otherwise(
         F.ceil(F.log2(span0 / F.lit(float(max_cells_per_axis)))).cast("int")
     )
+    boxed = polygons if BOX_COLUMN in polygons.columns else polygons.withColumn(_BOX, bbox(way))
     return (
-        polygons.withColumn(_BOX, bbox(way))
-        .where(F.col(_BOX)["min_x"].isNotNull() & F.col(_BOX)["min_y"].isNotNull())
+        boxed.where(F.col(_BOX)["min_x"].isNotNull() & F.col(_BOX)["min_y"].isNotNull())
         .withColumn(_LEVEL, level)
     )
 
@@ -99,8 +105,9 @@ def hot_cells(
 def grid_levels(polygons: DataFrame, way: str = "way", cell_size: float = 0.001,
                 max_cells_per_axis: int = 16) -> list[int]:
     """The grid levels the polygons need (a handful of small integers)."""
+    cols = [way, _BOX] if _BOX in polygons.columns else [way]
     rows = (
-        _with_level(polygons.select(way), way, cell_size, max_cells_per_axis)
+        _with_level(polygons.select(*cols), way, cell_size, max_cells_per_axis)
         .select(_LEVEL)
         .distinct()
         .collect()

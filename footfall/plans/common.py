@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.tags import has_tags, tag
 from footfall.operators.dedupe import events_once
-from footfall.operators.spatial import grid_levels, reproject_polygons, spatial_join
+from footfall.functions.geometry import bbox, reproject_bbox
+from footfall.operators.spatial import BOX_COLUMN, grid_levels, reproject_polygons, spatial_join
 from footfall.sources.schemas import EVENT_COLUMNS
 
 
@@ -47,6 +48,7 @@ def tagged_polygons(polygons: DataFrame, *required_keys: str, grid: GridOptions
         tag("amenity").alias("amenity"),
         tag("building").alias("building"),
         "way",
+        reproject_bbox(bbox("way"), grid.source_srid).alias(BOX_COLUMN),
     )
     return reproject_polygons(rows, "way", grid.source_srid)
 
