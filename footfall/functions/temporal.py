@@ -30,7 +30,8 @@ def _col(c) -> Column:
 
 def is_clock_time(time) -> Column:
     """True for an exact ``HH:mm:ss`` time, false for a malformed one, NULL for NULL."""
-    return _col(time).rlike(CLOCK_TIME_PATTERN)
+    t = _col(time)
+    return (F.length(t) == 8) & t.rlike(CLOCK_TIME_PATTERN)
 
 
 def clock_hour(time) -> Column:

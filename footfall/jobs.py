@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import places, social, trajectory
+from footfall.plans import activity, graph, places, quality, social, trajectory
 from footfall.plans.common import checkin_events
-from footfall.sources import materialize_table, read_checkins, read_friends, read_polygons
+from footfall.sources import (
+    materialize_table,
+    read_checkins,
+    read_friends,
+    read_polygons,
+    reliable_checkpoint,
+)
 
 # Names of the tables the place-to-trajectory study stores for its later steps.
 WINNER_TABLE = "amenity_building_with_max_checkins"
@@ -264,3 +270,82 @@ def radius_of_gyration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trips_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trajectory.trips_by_gap(_events(spark, tables_dir)[1])
+
+
+# ---- ingest and quality -------------------------------------------------------------
+
+
+def ingest_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate and de-duplicate the feed; write the quarantine and the clean table."""
+    validated = reliable_checkpoint(quality.validated_checkins(read_checkins(spark, tables_dir)))
+    materialize_table(quality.quarantined_checkins(validated), "checkins_quarantine")
+    return materialize_table(quality.clean_checkins(validated), "checkins_clean")
+
+
+def ingest_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count dropped edge rows by reason, then write the clean, mutual-marked edges."""
+    friends = read_friends(spark, tables_dir)
+    materialize_table(quality.dropped_friend_rows(friends), "friends_dropped")
+    return materialize_table(quality.clean_friends(friends), "friends_clean")
+
+
+def ingest_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge object pieces, drop unusable parts, quarantine unusable objects and write
+    the clean polygon table in degrees."""
+    objects = reliable_checkpoint(quality.polygon_objects(read_polygons(spark, tables_dir)))
+    materialize_table(quality.quarantined_polygons(objects), "polygons_quarantine")
+    return materialize_table(quality.clean_polygons(objects), "polygons_clean")
+
+
+def checkin_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.checkin_quality_report(read_checkins(spark, tables_dir))
+
+
+def polygon_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.polygon_quality_report(read_polygons(spark, tables_dir))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(read_checkins(spark, tables_dir))
+
+
+# ---- activity -----------------------------------------------------------------------
+
+
+def checkin_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.checkin_time_labels(_events(spark, tables_dir)[1])
+
+
+def checkin_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.checkin_time_histogram(_events(spark, tables_dir)[1])
+
+
+def checkin_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.checkin_density_grid(_events(spark, tables_dir)[1])
+
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_active_users(_events(spark, tables_dir)[1])
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_retention(_events(spark, tables_dir)[1])
+
+
+# ---- the friendship graph -----------------------------------------------------------
+
+
+def friend_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.friend_degree_distribution(read_friends(spark, tables_dir))
+
+
+def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.friend_components(read_friends(spark, tables_dir))
+
+
+def hops_to_followed_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.hops_to_account(read_friends(spark, tables_dir), target=7)
+
+
+def user_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.user_pagerank(read_friends(spark, tables_dir))

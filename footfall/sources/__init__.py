@@ -8,13 +8,20 @@ from footfall.sources.readers import (
     scan_friends,
     scan_polygons,
 )
-from footfall.sources.tables import materialize_table, replace_table, table_location, workspace_dir
+from footfall.sources.tables import (
+    materialize_table,
+    reliable_checkpoint,
+    replace_table,
+    table_location,
+    workspace_dir,
+)
 
 __all__ = [
     "materialize_table",
     "read_checkins",
     "read_friends",
     "read_polygons",
+    "reliable_checkpoint",
     "replace_table",
     "scan_checkins",
     "scan_friends",

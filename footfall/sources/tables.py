@@ -58,3 +58,13 @@ def replace_table(df: DataFrame, location: str) -> DataFrame:
 def materialize_table(df: DataFrame, name: str, workspace: str | None = None) -> DataFrame:
     """Store ``df`` as the named table of this study and read it back."""
     return replace_table(df, table_location(df.sparkSession, name, workspace))
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
+
+    Used where one result feeds several outputs or an iteration: the copy survives
+    the loss of the executors that computed it, unlike a local checkpoint.
+    """
+    workspace_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
