@@ -349,3 +349,12 @@ def hops_to_followed_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.user_pagerank(read_friends(spark, tables_dir))
+
+
+def colocated_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return social.colocated_friends(_events(spark, tables_dir)[1], read_friends(spark, tables_dir))
+
+
+def friend_visit_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw, events = _events(spark, tables_dir)
+    return social.friend_visit_influence(events, read_polygons(spark, tables_dir), read_friends(spark, tables_dir), raw)

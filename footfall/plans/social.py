@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.temporal import clock_hour, day_part
+from footfall.functions.geodesic import geodesic_distance_m
+from footfall.functions.geometry import has_coordinates
+from footfall.functions.temporal import clock_hour, day_part, event_epoch_seconds, is_clock_time
 from footfall.plans.common import (
     DEFAULT_GRID,
     GridOptions,
@@ -174,3 +176,63 @@ def friend_covisits(events: DataFrame, polygons: DataFrame, friends: DataFrame,
         .join(b, ["bid", "osm_id", "date"])
         .select("aid", "bid", "osm_id", "date", "checkins_a", "checkins_b")
     )
+
+
+def colocated_friends(events: DataFrame, friends: DataFrame, max_minutes: float = 30.0,
+                      max_metres: float = 100.0) -> DataFrame:
+    """Pairs of check-ins by two friends (``aid`` then ``bid``) at most ``max_minutes``
+    apart and within ``max_metres`` on the ellipsoid.
+
+    Each friend's check-ins are keyed by time bucket of ``max_minutes``; the other
+    side is copied into its own and the neighbouring bucket, so the equi-join on
+    (friend, bucket) finds every candidate without comparing all of a user's
+    check-ins.  The exact time and distance tests then run on candidates only.
+    """
+    width = int(max_minutes * 60)
+    timed = events.where(
+        F.col("uid").isNotNull() & has_coordinates("geom") & F.col("date").isNotNull() & is_clock_time("time")
+    ).select("checkin_id", "uid", "geom", event_epoch_seconds("date", "time").alias("t"))
+    timed = timed.withColumn("bucket", F.floor(F.col("t") / width))
+    a = timed.select(
+        F.col("uid").alias("aid"), F.col("checkin_id").alias("checkin_a"), F.col("geom").alias("geom_a"),
+        F.col("t").alias("t_a"), "bucket",
+    )
+    b = timed.select(
+        F.col("uid").alias("bid"), F.col("checkin_id").alias("checkin_b"), F.col("geom").alias("geom_b"),
+        F.col("t").alias("t_b"),
+        F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
+    )
+    candidates = (
+        a.join(clean_edges(friends), "aid")
+        .join(b, ["bid", "bucket"])
+        .where(F.abs(F.col("t_a") - F.col("t_b")) <= width)
+    )
+    measured = candidates.withColumn("distance_m", geodesic_distance_m("geom_a", "geom_b"))
+    return measured.where(F.col("distance_m") <= max_metres).select(
+        "aid", "bid", "checkin_a", "checkin_b", "distance_m",
+        (F.abs(F.col("t_a") - F.col("t_b")) / 60.0).alias("gap_minutes"),
+    )
+
+
+def friend_visit_influence(events: DataFrame, polygons: DataFrame, friends: DataFrame,
+                           raw_checkins: DataFrame | None = None, days_before: int = 7,
+                           grid: GridOptions = DEFAULT_GRID) -> DataFrame:
+    """First visits to a building that follow a friend's visit there within the
+    ``days_before`` days before, with the number of such friends."""
+    usable = events.where(F.col("uid").isNotNull() & F.col("date").isNotNull()).select(
+        "checkin_id", "uid", "date", "geom"
+    )
+    rows = objects_with_building_rows(polygons, grid)
+    visits = match_points(usable, rows, raw_checkins, grid).select("uid", "osm_id", "date").distinct()
+    firsts = visits.groupBy("uid", "osm_id").agg(F.min("date").alias("date"))
+    edges = clean_edges(friends).select(F.col("aid").alias("uid"), F.col("bid").alias("friend"))
+    friend_visits = visits.select(F.col("uid").alias("friend"), "osm_id", F.col("date").alias("friend_date"))
+    influenced = (
+        firsts.join(edges, "uid")
+        .join(friend_visits, ["friend", "osm_id"])
+        .where(
+            (F.col("friend_date") >= F.date_sub("date", days_before))
+            & (F.col("friend_date") <= F.date_sub("date", 1))
+        )
+    )
+    return influenced.groupBy("uid", "osm_id", "date").agg(F.count_distinct("friend").alias("influencers"))
