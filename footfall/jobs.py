@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import activity, graph, places, quality, social, trajectory
+from footfall import streaming
 from footfall.plans.common import checkin_events
 from footfall.sources import (
     materialize_table,
@@ -358,3 +359,34 @@ def colocated_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_visit_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, events = _events(spark, tables_dir)
     return social.friend_visit_influence(events, read_polygons(spark, tables_dir), read_friends(spark, tables_dir), raw)
+
+
+# ---- the live feed ------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, tables_dir: str, job: str, outputs: tuple[str, ...]):
+    source = tables_dir.rstrip("/")
+    tables = streaming.feed_tables(spark, job, f"{source}/checkins.parquet")
+    streaming.run_feed(spark, source, tables, outputs, file_pattern="checkins.parquet")
+    return tables
+
+
+def stream_checkins_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append newly delivered events to the clean table, once each, resuming from
+    saved progress; returns the clean table once the feed is drained."""
+    return streaming.clean_table(spark, _feed(spark, tables_dir, "checkins_to_table", ()))
+
+
+def stream_hourly_venue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _feed(spark, tables_dir, "hourly_venue_counts", ("hourly",))
+    return streaming.hourly_counts(spark, tables)
+
+
+def stream_busy_venue_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _feed(spark, tables_dir, "busy_venue_alerts", ("alerts",))
+    return streaming.busy_venue_alerts(spark, tables)
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _feed(spark, tables_dir, "user_sessions", ("sessions",))
+    return streaming.user_sessions(spark, tables)
