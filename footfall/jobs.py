@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import activity, graph, places, quality, social, trajectory
 from footfall import streaming
+from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
 from footfall.sources import (
     materialize_table,
@@ -390,3 +391,16 @@ def stream_busy_venue_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = _feed(spark, tables_dir, "user_sessions", ("sessions",))
     return streaming.user_sessions(spark, tables)
+
+
+def stay_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where users stayed: same-day runs within 200 m of their start, 20 min or longer."""
+    return _stay_points(_events(spark, tables_dir)[1])
+
+
+def merge_checkin_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the feed into the clean table day batch by day batch, resuming after the
+    last committed batch; returns the clean table."""
+    raw = read_checkins(spark, tables_dir)
+    tables = streaming.feed_tables(spark, "merge_checkin_batches", f"{tables_dir.rstrip('/')}/checkins.parquet")
+    return streaming.merge_batches(spark, raw, tables)

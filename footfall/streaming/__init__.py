@@ -1,4 +1,6 @@
-"""Structured Streaming jobs over the live check-in feed."""
+"""Structured Streaming jobs over the live check-in feed, and batch-by-batch merges."""
+
+from footfall.streaming.batches import merge_batches
 
 from footfall.streaming.feed import (
     FeedTables,
@@ -16,6 +18,7 @@ __all__ = [
     "clean_table",
     "feed_tables",
     "hourly_counts",
+    "merge_batches",
     "run_feed",
     "user_sessions",
 ]

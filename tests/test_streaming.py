@@ -89,3 +89,18 @@ def test_events_once_keeps_earliest_delivery(spark):
         "received_at", F.to_timestamp_ntz("received_at"))
     got = {r["checkin_id"]: str(r["received_at"]) for r in events_once(df).collect()}
     assert got == {1: "2024-01-02 10:01:00", 2: "2024-01-02 11:00:00"}
+
+
+def test_day_batches_merge_to_batch_ingest_and_resume(spark, sf0001):
+    from footfall.streaming import merge_batches
+
+    raw = read_checkins(spark, sf0001)
+    want = multiset(quality.clean_checkins(quality.validated_checkins(raw)).collect())
+    tables = _tables(tempfile.mkdtemp(prefix="footfall-merge-"))
+    merge_batches(spark, raw, tables, days_per_commit=40, stop_after=3)  # a planned stop
+    partial = feed.clean_table(spark, tables).count()
+    assert 0 < partial < sum(want.values())
+    resumed = merge_batches(spark, raw, tables, days_per_commit=40)
+    assert multiset(resumed.collect()) == want
+    again = merge_batches(spark, raw, tables, days_per_commit=40)  # a rerun changes nothing
+    assert multiset(again.collect()) == want
