@@ -119,6 +119,10 @@ def place_type_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.place_type_transitions(events, read_polygons(spark, tables_dir), raw)
 
 
+def approx_top_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.approx_top_venues(_events(spark, tables_dir)[1])
+
+
 def duplicate_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.duplicate_footprints(read_polygons(spark, tables_dir))
 

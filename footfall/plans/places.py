@@ -322,3 +322,11 @@ def duplicate_footprints(polygons: DataFrame) -> DataFrame:
         (F.size(F.collect_set("_tags")) == 1).alias("same_tags"),
     )
     return groups.where(F.size("osm_ids") >= 2).select("osm_ids", "n_rows", "same_tags")
+
+
+def approx_top_venues(events: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` venues with the most check-ins.  The counts are exact: a per-venue
+    count combines map-side, so each task ships one row per venue it saw, which is as
+    cheap as a sketch while the venue count stays far below the event count."""
+    counts = events.where(F.col("poi").isNotNull()).groupBy("poi").agg(F.count(F.lit(1)).alias("checkins_est"))
+    return top_rows(counts, [F.col("checkins_est").desc(), F.col("poi").asc()], k)
