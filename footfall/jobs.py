@@ -40,20 +40,28 @@ def _events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 # ---- the place study ----------------------------------------------------------------
 
 
-def _winner(spark, tables_dir):
+def _building_pairs(spark, tables_dir):
+    """Events x building rows, computed once per job and stored, because the winner,
+    the category visits and the cohort's building visits all filter it."""
     raw, events = _events(spark, tables_dir)
     polygons = read_polygons(spark, tables_dir)
-    return raw, events, polygons, places.busiest_amenity_building(events, polygons, raw)
+    return raw, events, polygons, reliable_checkpoint(places.building_pairs(events, polygons, raw))
+
+
+def _winner(spark, tables_dir):
+    raw, events, polygons, pairs = _building_pairs(spark, tables_dir)
+    return raw, events, pairs, places.busiest_from_pairs(pairs)
 
 
 def _category_visits(spark, tables_dir):
-    raw, events, polygons, winner = _winner(spark, tables_dir)
-    return raw, events, polygons, places.category_visits(events, polygons, winner, raw)
+    raw, events, pairs, winner = _winner(spark, tables_dir)
+    return raw, events, pairs, places.category_from_pairs(pairs, winner)
 
 
 def busiest_amenity_building(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest amenity footprint, stored as a table for the later steps."""
-    _, _, _, winner = _winner(spark, tables_dir)
+    raw, events = _events(spark, tables_dir)
+    winner = places.busiest_amenity_building(events, read_polygons(spark, tables_dir), raw)
     return materialize_table(winner, WINNER_TABLE)
 
 
@@ -135,9 +143,9 @@ def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cohort(spark, tables_dir):
-    raw, events, polygons, visits = _category_visits(spark, tables_dir)
+    raw, events, pairs, visits = _category_visits(spark, tables_dir)
     cohort = social.covisiting_friends(visits, read_friends(spark, tables_dir))
-    return raw, events, polygons, visits, cohort
+    return raw, events, pairs, visits, cohort
 
 
 def covisiting_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,8 +164,8 @@ def cohort_visits_by_day_part(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _cohort_building_visits(spark, tables_dir):
-    raw, events, polygons, _, cohort = _cohort(spark, tables_dir)
-    return social.building_visits(events, polygons, raw), cohort
+    _, _, pairs, _, cohort = _cohort(spark, tables_dir)
+    return social.with_place_type(pairs), cohort
 
 
 def cohort_place_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,8 +251,9 @@ def reference_workload(spark: SparkSession, tables_dir: str, workspace: str | No
     polygons = read_polygons(spark, tables_dir)
     friends = read_friends(spark, tables_dir)
 
-    winner = materialize_table(places.busiest_amenity_building(events, polygons, raw), WINNER_TABLE, workspace)
-    visits = places.category_visits(events, polygons, winner, raw)
+    pairs = reliable_checkpoint(places.building_pairs(events, polygons, raw))
+    winner = materialize_table(places.busiest_from_pairs(pairs), WINNER_TABLE, workspace)
+    visits = places.category_from_pairs(pairs, winner)
     cohort = materialize_table(social.covisiting_friends(visits, friends), COHORT_TABLE, workspace)
     member = materialize_table(trajectory.most_active_member(events, cohort), MEMBER_TABLE, workspace)
     days = materialize_table(trajectory.multi_checkin_days(events, member), DAYS_TABLE, workspace)

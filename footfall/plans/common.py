@@ -47,6 +47,7 @@ def tagged_polygons(polygons: DataFrame, *required_keys: str, grid: GridOptions
         "osm_id",
         tag("amenity").alias("amenity"),
         tag("building").alias("building"),
+        has_tags("amenity").alias("has_amenity"),
         "way",
         reproject_bbox(bbox("way"), grid.source_srid).alias(BOX_COLUMN),
     )

@@ -32,6 +32,39 @@ from footfall.plans.common import (
 )
 
 
+def building_pairs(events: DataFrame, polygons: DataFrame, raw_checkins: DataFrame | None = None,
+                   grid: GridOptions = DEFAULT_GRID) -> DataFrame:
+    """Every (event, polygon row tagged ``building``) containment pair, with the row's
+    ``osm_id``, ``amenity``, ``building``, ``has_amenity`` and ``way`` in degrees.
+
+    The place study needs three nested polygon sets (building rows, those that also
+    carry an amenity key, and those of the winning amenity); all three are filters of
+    this one join, so a study runs the spatial join once.
+    """
+    return match_points(events, tagged_polygons(polygons, "building", grid=grid), raw_checkins, grid)
+
+
+def busiest_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The busiest (amenity, footprint) among ``building_pairs`` rows with an amenity key."""
+    groups = pairs.where("has_amenity").groupBy("amenity", "way").agg(
+        F.count("building").alias("number_of_checkins"),
+        F.min("osm_id").alias("_first_osm_id"),
+    )
+    best = top_rows(
+        groups,
+        [F.col("number_of_checkins").desc(), F.col("amenity").asc_nulls_last(), F.col("_first_osm_id").asc()],
+        1,
+    )
+    return best.select("amenity", "way", "number_of_checkins")
+
+
+def category_from_pairs(pairs: DataFrame, winner: DataFrame) -> DataFrame:
+    """The ``building_pairs`` rows whose amenity equals the winner's exactly."""
+    return pairs.join(
+        F.broadcast(winner.select("amenity").where(F.col("amenity").isNotNull())), "amenity", "left_semi"
+    )
+
+
 def busiest_amenity_building(events: DataFrame, polygons: DataFrame, raw_checkins: DataFrame | None = None,
                              grid: GridOptions = DEFAULT_GRID) -> DataFrame:
     """The (amenity, footprint) with the most check-ins among polygons tagged with both
@@ -44,17 +77,7 @@ def busiest_amenity_building(events: DataFrame, polygons: DataFrame, raw_checkin
     not once per check-in.
     """
     polys = tagged_polygons(polygons, "building", "amenity", grid=grid)
-    pairs = match_points(events, polys, raw_checkins, grid)
-    groups = pairs.groupBy("amenity", "way").agg(
-        F.count("building").alias("number_of_checkins"),
-        F.min("osm_id").alias("_first_osm_id"),
-    )
-    best = top_rows(
-        groups,
-        [F.col("number_of_checkins").desc(), F.col("amenity").asc_nulls_last(), F.col("_first_osm_id").asc()],
-        1,
-    )
-    return best.select("amenity", "way", "number_of_checkins")
+    return busiest_from_pairs(match_points(events, polys, raw_checkins, grid))
 
 
 def category_visits(events: DataFrame, polygons: DataFrame, winner: DataFrame,

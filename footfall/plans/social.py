@@ -99,9 +99,12 @@ def building_visits(events: DataFrame, polygons: DataFrame, raw_checkins: DataFr
     """Every (event, building row) containment pair, with ``type_building_not_null``:
     the amenity when not NULL, else the building value."""
     polys = tagged_polygons(polygons, "building", grid=grid)
-    return match_points(events, polys, raw_checkins, grid).withColumn(
-        "type_building_not_null", F.coalesce("amenity", "building")
-    )
+    return with_place_type(match_points(events, polys, raw_checkins, grid))
+
+
+def with_place_type(building_pairs: DataFrame) -> DataFrame:
+    """Adds ``type_building_not_null``: the amenity when not NULL, else the building value."""
+    return building_pairs.withColumn("type_building_not_null", F.coalesce("amenity", "building"))
 
 
 def cohort_place_profile(visits: DataFrame, cohort: DataFrame) -> DataFrame:
