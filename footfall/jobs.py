@@ -366,6 +366,14 @@ def user_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.user_pagerank(read_friends(spark, tables_dir))
 
 
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.triangle_counts(read_friends(spark, tables_dir))
+
+
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.friend_communities(read_friends(spark, tables_dir))
+
+
 def colocated_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.colocated_friends(_events(spark, tables_dir)[1], read_friends(spark, tables_dir))
 

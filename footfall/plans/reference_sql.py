@@ -217,3 +217,15 @@ WITH e AS (SELECT DISTINCT aid, bid FROM friends WHERE bid IS NOT NULL AND aid <
 SELECT a.aid, a.bid, EXISTS (SELECT 1 FROM e b WHERE b.aid = a.bid AND b.bid = a.aid) AS mutual
 FROM e a
 """
+
+TRIANGLE_COUNTS = """
+WITH e AS (SELECT aid, bid FROM friends WHERE bid IS NOT NULL AND aid <> bid),
+l AS (SELECT aid AS u, bid AS v FROM e UNION SELECT bid, aid FROM e),
+t AS (
+  SELECT a.u AS user_id, count(*) AS tri
+  FROM l a JOIN l b ON a.u = b.u AND a.v < b.v
+  JOIN l c ON c.u = a.v AND c.v = b.v
+  GROUP BY a.u)
+SELECT n.user_id, CAST(coalesce(t.tri, 0) AS BIGINT) AS triangles
+FROM (SELECT DISTINCT u AS user_id FROM l) n LEFT JOIN t USING (user_id)
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("most_active_member", reference_sql.MOST_ACTIVE_MEMBER),
     ("multi_checkin_days", reference_sql.MULTI_CHECKIN_DAYS),
     ("sequenced_checkins", reference_sql.SEQUENCED_CHECKINS),
+    ("triangle_counts", reference_sql.TRIANGLE_COUNTS),
 ]
 
 
@@ -30,3 +31,12 @@ def test_matches_duckdb(spark, sf0001, name, sql):
     assert df.columns == cols
     problem = diff(df.collect(), expected, digits=5)
     assert not problem, problem
+
+
+def test_triangles_match_duckdb_on_odd_rows(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    cols, expected = duckdb_rows(odd, reference_sql.TRIANGLE_COUNTS)
+    df = jobs.triangle_counts(spark, odd)
+    assert df.columns == cols
+    problem = diff(df.collect(), expected)
+    assert not problem, problem
