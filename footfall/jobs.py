@@ -339,6 +339,10 @@ def checkin_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.checkin_density_grid(_events(spark, tables_dir)[1])
 
 
+def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hotspot_clusters(_events(spark, tables_dir)[1])
+
+
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_active_users(_events(spark, tables_dir)[1])
 
