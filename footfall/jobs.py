@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import activity, graph, places, quality, social, trajectory
+from footfall.plans import activity, graph, places, prediction, quality, social, trajectory
 from footfall import streaming
 from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
@@ -131,6 +131,19 @@ def approx_top_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.approx_top_venues(_events(spark, tables_dir)[1])
 
 
+def amenity_from_visit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw, events = _events(spark, tables_dir)
+    profiles = reliable_checkpoint(
+        prediction.building_visit_profiles(events, read_polygons(spark, tables_dir), raw))
+    return prediction.amenity_from_visit_profile(profiles)
+
+
+def next_place_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw, events = _events(spark, tables_dir)
+    typed = reliable_checkpoint(prediction.typed_checkins(events, read_polygons(spark, tables_dir), raw))
+    return prediction.next_place_type(typed)
+
+
 def duplicate_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.duplicate_footprints(read_polygons(spark, tables_dir))
 
