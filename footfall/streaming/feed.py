@@ -20,10 +20,11 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.operators.ordered import OrderedScan
 from footfall.plans.quality import CLEAN_CHECKIN_COLUMNS, validated_checkins
 from footfall.sources import schemas
 from footfall.sources.tables import workspace_dir
@@ -138,10 +139,12 @@ def window_counts(events: DataFrame, minutes: int) -> DataFrame:
 def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per user, maximal runs of counted events whose gaps are at most ``gap_minutes``."""
     rows = counted(events, "uid").select("uid", "checkin_id", "event_ts")
-    w = Window.partitionBy("uid").orderBy("event_ts", "checkin_id")
-    gap = F.timestamp_diff("SECOND", F.lag("event_ts").over(w), F.col("event_ts"))
-    flagged = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    numbered = flagged.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # an ordered scan, not a per-user window, so a very active user spans many tasks
+    scan = OrderedScan(rows, ["uid"], ["event_ts", "checkin_id"])
+    prev = scan.neighbour(["event_ts"], "_prev", -1)
+    gap = F.timestamp_diff("SECOND", F.col("_prev.event_ts"), F.col("event_ts"))
+    flagged = prev.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
+    numbered = scan.running_sum(F.col("_new"), "_s", rows=flagged)
     return numbered.groupBy("uid", "_s").agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
