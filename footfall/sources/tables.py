@@ -10,6 +10,7 @@ scratch folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,22 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     workspace_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class ScratchTable:
+    """A stored table that a job made for itself and may drop when it has read it."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self._spark = df.sparkSession
+        self._folder = f"{workspace_dir(self._spark)}/footfall-scratch/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(self._folder)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
+
+    def drop(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def scratch_table(df: DataFrame, name: str) -> ScratchTable:
+    """Store ``df`` in a new folder of the shared workspace, for steps that read it again."""
+    return ScratchTable(df, name)
