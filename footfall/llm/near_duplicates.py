@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.sorted_rows import SharedKeys
 from footfall.llm.storage import stored
 from footfall.llm.text_arrays import NOT_SPACE, mixed, slices, word_hashes
 from footfall.operators.components import connected_components
@@ -178,20 +179,11 @@ def _pairs(exhaustive: bool):
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows whose part has other members, from rows sorted by part."""
-    last, last_shared = None, False
+    shared = SharedKeys("part")
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch])
-        rows = pa.concat_tables([last, rows]) if last is not None else rows
-        part = rows["part"].to_numpy()
-        same = part[1:] == part[:-1]
-        shared = np.append(last_shared, same) | np.append(same, False)
-        yield from rows.take(pa.array(np.flatnonzero(shared[:-1]))).combine_chunks().to_batches()
-        # the last row may find its partner in the next batch
-        last, last_shared = rows.slice(rows.num_rows - 1), bool(shared[-1])
-    if last_shared:
-        yield from last.to_batches()
+        yield from shared.push(pa.Table.from_batches([batch])).combine_chunks().to_batches()
+    if shared.rest() is not None:
+        yield from shared.rest().to_batches()
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:

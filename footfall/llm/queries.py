@@ -7,10 +7,10 @@ store and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, line_dedup, mixing, near_duplicates, toxicity
+from footfall.llm import decontamination, fingerprints, line_dedup, mixing, near_duplicates, repeats, secrets, toxicity
 
 
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
@@ -58,3 +58,35 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     linked = near_duplicates.link_documents(docs)
     return linked.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how near they stay after half a text is overwritten."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return fingerprints.compare_with_edits(docs).withColumnRenamed("id", "doc_id")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_digest(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
+    """Counts of the ``base`` kinds, their digest, and the list of all ``spans``."""
+    of_kinds = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in base]
+    return found.select("doc_id", *counts, F.sha2(_listed(of_kinds(*base)), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"))
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return _span_digest(docs.select("doc_id", secrets.secret_spans(F.col("text")).alias("spans")), ("assign", "access", "hex"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur elsewhere too."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return repeats.cut_repeats(docs, length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one numpy pass works on; a longer text makes a pass of its own.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
