@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, fingerprints, line_dedup, mixing, near_duplicates, repeats, secrets, toxicity
+from footfall.llm import decontamination, fingerprints, html_extraction, line_dedup, mixing, near_duplicates, pii, repeats, secrets, toxicity
 
 
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
@@ -90,3 +90,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return repeats.cut_repeats(docs, length=200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    texts = html_extraction.extract_text(pages.select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return _span_digest(pii.find_personal_data(docs.select("doc_id", "text")), pii.BASE)
