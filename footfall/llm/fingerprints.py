@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from footfall.llm.text_arrays import _powers, mixed, slices, text_bytes
 
@@ -135,7 +136,7 @@ def likeness(a: str, b: str) -> float:
     return _overlap(long_a, long_b) if min(len(long_a), len(long_b)) >= 8 * ENOUGH else _overlap(fine_a, fine_b)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array(fingerprints(texts), pa.string())
 

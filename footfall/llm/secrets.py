@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from footfall.llm.text_arrays import runs, text_bytes
 
@@ -117,7 +118,7 @@ def find_secrets(text: str, has_long: bool = True) -> list[tuple[int, str, int]]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
 
 
-@F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
+@F.arrow_udf(ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType())))
 def _spans(texts: pa.Array) -> pa.Array:
     data, rows = text_bytes(texts)
     starts, ends = runs(_TOKEN_BYTES[data], rows)
