@@ -96,6 +96,13 @@ def event_timestamp(date, time) -> Column:
     )
 
 
+def seconds_between(start, end) -> Column:
+    """Seconds from one zone-less timestamp to another, whatever the session's time zone."""
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t).cast("double")
+    start, end = _col(start), _col(end)
+    return F.date_diff(end.cast("date"), start.cast("date")) * 86400 + clock(end) - clock(start)
+
+
 def elapsed_minutes(start_seconds, end_seconds) -> Column:
     """End minus start, in fractional minutes."""
     return (_col(end_seconds) - _col(start_seconds)) / 60.0

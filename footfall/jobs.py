@@ -14,6 +14,7 @@ from footfall.plans import activity, graph, places, prediction, quality, social,
 from footfall import streaming
 from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
+from footfall.sources.tables import is_folder
 from footfall.sources import (
     materialize_table,
     read_checkins,
@@ -404,9 +405,13 @@ def friend_visit_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str, job: str, outputs: tuple[str, ...]):
-    source = tables_dir.rstrip("/")
-    tables = streaming.feed_tables(spark, job, f"{source}/checkins.parquet")
-    streaming.run_feed(spark, source, tables, outputs, file_pattern="checkins.parquet")
+    folder = tables_dir.rstrip("/")
+    feed = f"{folder}/checkins.parquet"
+    tables = streaming.feed_tables(spark, job, feed)
+    if is_folder(spark, feed):  # a table of part files
+        streaming.run_feed(spark, feed, tables, outputs)
+    else:
+        streaming.run_feed(spark, folder, tables, outputs, file_pattern="checkins.parquet")
     return tables
 
 

@@ -140,11 +140,13 @@ def make_line(df: DataFrame, keys: Sequence[str], order: Sequence[str], point: s
     for i, c in enumerate(order):
         sort_fields.append(F.col(c).isNull().alias(f"_n{i}"))
         sort_fields.append(F.col(c).alias(f"_v{i}"))
-    rows = df.where(F.col(point).isNotNull()).select(
+    rows = df.select(
         *keys, F.struct(*sort_fields, F.col(point).alias("_p")).alias("_item")
     )
     return rows.groupBy(*keys).agg(
-        F.transform(F.sort_array(F.collect_list("_item")), lambda s: s["_p"]).alias(name)
+        F.transform(
+            F.filter(F.sort_array(F.collect_list("_item")), lambda s: s["_p"].isNotNull()), lambda s: s["_p"]
+        ).alias(name)
     )
 
 

@@ -40,6 +40,12 @@ def workspace_dir(spark: SparkSession) -> str:
     return scratch
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a table is a folder of part files, in any store that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def table_location(spark: SparkSession, name: str, workspace: str | None = None) -> str:
     base = workspace.rstrip("/") if workspace else workspace_dir(spark) + "/footfall-tables"
     return f"{base}/{name}"

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.functions.temporal import seconds_between
 from footfall.operators.ordered import OrderedScan
 from footfall.plans.quality import CLEAN_CHECKIN_COLUMNS, validated_checkins
 from footfall.sources import schemas
@@ -142,7 +143,7 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     # an ordered scan, not a per-user window, so a very active user spans many tasks
     scan = OrderedScan(rows, ["uid"], ["event_ts", "checkin_id"])
     prev = scan.neighbour(["event_ts"], "_prev", -1)
-    gap = F.timestamp_diff("SECOND", F.col("_prev.event_ts"), F.col("event_ts"))
+    gap = seconds_between("_prev.event_ts", "event_ts")
     flagged = prev.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
     numbered = scan.running_sum(F.col("_new"), "_s", rows=flagged)
     return numbered.groupBy("uid", "_s").agg(
@@ -207,7 +208,7 @@ class FeedSink:
         if newest is None:
             return
         closed = sessions(history.join(users, "uid", "left_semi"), self.gap_minutes).where(
-            F.timestamp_diff("SECOND", F.col("session_end"), F.lit(newest).cast("timestamp_ntz"))
+            seconds_between("session_end", F.lit(str(newest)).cast("timestamp_ntz"))
             > MAX_LATENESS_S + self.gap_minutes * 60
         )
         _write_batch(closed, t.sessions, batch_id)
