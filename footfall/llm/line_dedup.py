@@ -205,7 +205,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     index, shards = build_index(rows, min_docs, min_chars)
     drops = stored(_lines_to_drop(rows, index, shards, min_chars), "dropped-lines").select(
         F.col("id").alias("_line_id"), F.col("lines").alias("_lines"))
-    result = docs.join(drops, key == drops["_line_id"], "left").withColumn("_cut", cut(F.col(text_col).cast("string"), F.col("_lines")))
+    # one way at every size: each document meets its own lines on its id
+    result = docs.join(drops.hint("merge"), key == drops["_line_id"], "left").withColumn("_cut", cut(F.col(text_col).cast("string"), F.col("_lines")))
     plain = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     columns = [F.col("_cut.text").alias(text_col) if c == text_col else F.col(c) for c in docs.columns if c == text_col or c in plain]
     return result.select(*columns, "_cut.n_lines", "_cut.n_dropped")
