@@ -63,7 +63,7 @@ def busiest_amenity_building(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest amenity footprint, stored as a table for the later steps."""
     raw, events = _events(spark, tables_dir)
     winner = places.busiest_amenity_building(events, read_polygons(spark, tables_dir), raw)
-    return materialize_table(winner, WINNER_TABLE)
+    return materialize_table(winner, WINNER_TABLE, tables_dir)
 
 
 def visits_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def _cohort(spark, tables_dir):
 
 def covisiting_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cohort, stored as a table for the later steps."""
-    return materialize_table(_cohort(spark, tables_dir)[4], COHORT_TABLE)
+    return materialize_table(_cohort(spark, tables_dir)[4], COHORT_TABLE, tables_dir)
 
 
 def cohort_visit_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def _member(spark, tables_dir):
 
 def most_active_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most active cohort member, stored as a table for the later steps."""
-    return materialize_table(_member(spark, tables_dir)[1], MEMBER_TABLE)
+    return materialize_table(_member(spark, tables_dir)[1], MEMBER_TABLE, tables_dir)
 
 
 def _days(spark, tables_dir):
@@ -219,7 +219,7 @@ def _days(spark, tables_dir):
 
 
 def multi_checkin_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize_table(_days(spark, tables_dir)[1], DAYS_TABLE)
+    return materialize_table(_days(spark, tables_dir)[1], DAYS_TABLE, tables_dir)
 
 
 def _sequenced(spark, tables_dir):
@@ -228,7 +228,7 @@ def _sequenced(spark, tables_dir):
 
 
 def sequenced_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize_table(_sequenced(spark, tables_dir)[1], SEQUENCED_TABLE)
+    return materialize_table(_sequenced(spark, tables_dir)[1], SEQUENCED_TABLE, tables_dir)
 
 
 def trajectory_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,13 +245,13 @@ def daily_travel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_travel_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize_table(trajectory.longest_travel_days(_daily(spark, tables_dir)[1]), TOP_DAYS_TABLE)
+    return materialize_table(trajectory.longest_travel_days(_daily(spark, tables_dir)[1]), TOP_DAYS_TABLE, tables_dir)
 
 
 def trajectory_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, daily = _daily(spark, tables_dir)
     lines = trajectory.trajectory_lines(events, trajectory.longest_travel_days(daily))
-    return materialize_table(lines, LINES_TABLE)
+    return materialize_table(lines, LINES_TABLE, tables_dir)
 
 
 def reference_workload(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -266,15 +266,15 @@ def reference_workload(spark: SparkSession, tables_dir: str, workspace: str | No
     friends = read_friends(spark, tables_dir)
 
     pairs = reliable_checkpoint(places.building_pairs(events, polygons, raw))
-    winner = materialize_table(places.busiest_from_pairs(pairs), WINNER_TABLE, workspace)
+    winner = materialize_table(places.busiest_from_pairs(pairs), WINNER_TABLE, tables_dir, workspace)
     visits = places.category_from_pairs(pairs, winner)
-    cohort = materialize_table(social.covisiting_friends(visits, friends), COHORT_TABLE, workspace)
-    member = materialize_table(trajectory.most_active_member(events, cohort), MEMBER_TABLE, workspace)
-    days = materialize_table(trajectory.multi_checkin_days(events, member), DAYS_TABLE, workspace)
-    sequenced = materialize_table(trajectory.sequenced_checkins(events, days), SEQUENCED_TABLE, workspace)
+    cohort = materialize_table(social.covisiting_friends(visits, friends), COHORT_TABLE, tables_dir, workspace)
+    member = materialize_table(trajectory.most_active_member(events, cohort), MEMBER_TABLE, tables_dir, workspace)
+    days = materialize_table(trajectory.multi_checkin_days(events, member), DAYS_TABLE, tables_dir, workspace)
+    sequenced = materialize_table(trajectory.sequenced_checkins(events, days), SEQUENCED_TABLE, tables_dir, workspace)
     daily = trajectory.daily_travel_stats(trajectory.trajectory_legs(sequenced))
-    top_days = materialize_table(trajectory.longest_travel_days(daily), TOP_DAYS_TABLE, workspace)
-    return materialize_table(trajectory.trajectory_lines(events, top_days), LINES_TABLE, workspace)
+    top_days = materialize_table(trajectory.longest_travel_days(daily), TOP_DAYS_TABLE, tables_dir, workspace)
+    return materialize_table(trajectory.trajectory_lines(events, top_days), LINES_TABLE, tables_dir, workspace)
 
 
 def all_user_trajectory_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,23 +307,23 @@ def trips_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and de-duplicate the feed; write the quarantine and the clean table."""
     validated = reliable_checkpoint(quality.validated_checkins(read_checkins(spark, tables_dir)))
-    materialize_table(quality.quarantined_checkins(validated), "checkins_quarantine")
-    return materialize_table(quality.clean_checkins(validated), "checkins_clean")
+    materialize_table(quality.quarantined_checkins(validated), "checkins_quarantine", tables_dir)
+    return materialize_table(quality.clean_checkins(validated), "checkins_clean", tables_dir)
 
 
 def ingest_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count dropped edge rows by reason, then write the clean, mutual-marked edges."""
     friends = read_friends(spark, tables_dir)
-    materialize_table(quality.dropped_friend_rows(friends), "friends_dropped")
-    return materialize_table(quality.clean_friends(friends), "friends_clean")
+    materialize_table(quality.dropped_friend_rows(friends), "friends_dropped", tables_dir)
+    return materialize_table(quality.clean_friends(friends), "friends_clean", tables_dir)
 
 
 def ingest_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge object pieces, drop unusable parts, quarantine unusable objects and write
     the clean polygon table in degrees."""
     objects = reliable_checkpoint(quality.polygon_objects(read_polygons(spark, tables_dir)))
-    materialize_table(quality.quarantined_polygons(objects), "polygons_quarantine")
-    return materialize_table(quality.clean_polygons(objects), "polygons_clean")
+    materialize_table(quality.quarantined_polygons(objects), "polygons_quarantine", tables_dir)
+    return materialize_table(quality.clean_polygons(objects), "polygons_clean", tables_dir)
 
 
 def checkin_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ Two refinements keep that join healthy on skewed, real-world data:
 * **Grid levels.**  A polygon whose box spans more than ``max_cells_per_axis`` cells
   moves to a coarser level (cell size doubled until it fits), so one park or land-use
   area never explodes into millions of cells.  Points carry one cell per level in use.
-* **Hot-cell salting.**  The busiest cells (a transit hub can hold a tenth of the feed)
-  are split: their points are spread over several salts by a hash of their key and the
-  cell's few polygons are copied once per salt.  The list of hot cells is a top-k, so its
-  broadcast size is bounded by ``max_hot_cells`` whatever the data size.
+* **Hot-cell salting.**  Busy cells (a transit hub can hold a tenth of the feed) are
+  split: their points are spread over several salts by a hash of their key and the
+  cell's few polygons are copied once per salt.  A salt takes at least one part in
+  ``SHARES`` of all points, so fewer than ``SHARES`` cells can need more than one salt,
+  and the list of those is small enough to broadcast whatever the data size.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ _BOX, _NSALT = "_sj_box", "_sj_nsalt"
 # column; the join then skips computing it from the vertices.
 BOX_COLUMN = _BOX
 
+# A salt of a hot cell may hold one part in this many of all points.
+SHARES = 10_000
+
 
 def reproject_polygons(polygons: DataFrame, col: str = "way", source_srid: int = 3857) -> DataFrame:
     """Replace ``col`` by its EPSG:4326 version (identity when already in 4326)."""
@@ -80,25 +84,21 @@ def hot_cells(
     cell_size: float = 0.001,
     levels: tuple[int, ...] = (0,),
     rows_per_split: int = 250_000,
-    max_hot_cells: int = 10_000,
 ) -> DataFrame:
-    """Cells holding more than ``rows_per_split`` points, with the number of salts each
-    needs, as ``(_sj_level, _sj_cx, _sj_cy, _sj_nsalt)``.
+    """Cells that need more than one salt, with the number they need, as
+    ``(_sj_level, _sj_cx, _sj_cy, _sj_nsalt)``.
 
-    The count is a partial (map-side) aggregate, and only the ``max_hot_cells`` busiest
-    cells are kept, so the result is small enough to broadcast at any data size.
+    A salt holds ``rows_per_split`` points, or one part in ``SHARES`` of all points if
+    that is more.  So there are fewer than ``SHARES`` such cells at any data size.
     """
     cells = _point_cells(
         points.where(has_coordinates(geom)).select(geom), geom, cell_size, list(levels)
     )
     counts = cells.groupBy(_LEVEL, _CX, _CY).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.where(F.col("_n") > rows_per_split)
-        .orderBy(F.col("_n").desc())
-        .limit(max_hot_cells)
-        .select(
-            _LEVEL, _CX, _CY, F.ceil(F.col("_n") / F.lit(float(rows_per_split))).cast("int").alias(_NSALT)
-        )
+    total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
+    per_salt = F.greatest(F.lit(float(rows_per_split)), total / F.lit(float(SHARES)))
+    return counts.select(_LEVEL, _CX, _CY, F.ceil(F.col("_n") / per_salt).cast("int").alias(_NSALT)).where(
+        F.col(_NSALT) > 1
     )
 
 
@@ -126,7 +126,6 @@ def spatial_join(
     salt_key: str | None = None,
     density: DataFrame | None = None,
     rows_per_split: int = 250_000,
-    max_hot_cells: int = 10_000,
 ) -> DataFrame:
     """Inner join of points to every polygon that contains them: one row per pair.
 
@@ -157,7 +156,7 @@ def spatial_join(
     if salt_key is not None:
         hot = F.broadcast(
             hot_cells(density if density is not None else points, geom, cell_size,
-                      tuple(levels), rows_per_split, max_hot_cells)
+                      tuple(levels), rows_per_split)
         )
         pts = pts.join(hot, keys, "left").withColumn(
             _SALT,

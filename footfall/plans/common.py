@@ -24,7 +24,6 @@ class GridOptions:
     cell_size: float = 0.001
     max_cells_per_axis: int = 16
     rows_per_split: int = 250_000
-    max_hot_cells: int = 10_000
     source_srid: int = 3857
 
 
@@ -84,7 +83,6 @@ def match_points(events: DataFrame, polygons: DataFrame, raw_checkins: DataFrame
         salt_key="checkin_id",
         density=raw_checkins,
         rows_per_split=grid.rows_per_split,
-        max_hot_cells=grid.max_hot_cells,
         levels=levels,
     )
 

@@ -90,29 +90,28 @@ def _apply_amenity_model(fitted, df: DataFrame) -> DataFrame:
     return scored.withColumn("probability", F.array_max(vector_to_array("_probability")))
 
 
-def amenity_from_visit_profile(profiles: DataFrame, min_visits: int = 5, smoothing: float = 1.0,
+def amenity_from_visit_profile(profiles: DataFrame, smoothing: float = 1.0,
                                folds: int = 5) -> DataFrame:
-    """Predicted amenity of every untagged building with at least ``min_visits`` visits.
+    """Predicted amenity of every untagged building that has a visit.
 
-    Trained on the tagged buildings with enough visits, except the held-out fifth used
+    Trained on the tagged buildings with visits, except the held-out fifth used
     by ``amenity_model_accuracy``.  Returns ``osm_id, visits, predicted_amenity,
     probability``.
     """
-    usable = profiles.where(F.col("visits") >= min_visits)
-    training = usable.where(F.col("amenity").isNotNull() & ~_holdout(F.col("osm_id"), folds))
+    training = profiles.where(F.col("amenity").isNotNull() & ~_holdout(F.col("osm_id"), folds))
     fitted = _fit_amenity_model(training, smoothing)
-    untagged = usable.where(F.col("amenity").isNull())
+    untagged = profiles.where(F.col("amenity").isNull())
     return _apply_amenity_model(fitted, untagged).select(
         "osm_id", "visits", "predicted_amenity", "probability"
     )
 
 
-def amenity_model_accuracy(profiles: DataFrame, min_visits: int = 5, smoothing: float = 1.0,
+def amenity_model_accuracy(profiles: DataFrame, smoothing: float = 1.0,
                            folds: int = 5) -> DataFrame:
     """Accuracy on the held-out tagged buildings, beside the accuracy of always
     guessing the most common training amenity.  One row: ``buildings, accuracy,
     majority_accuracy``."""
-    usable = profiles.where((F.col("visits") >= min_visits) & F.col("amenity").isNotNull())
+    usable = profiles.where(F.col("amenity").isNotNull())
     training = usable.where(~_holdout(F.col("osm_id"), folds))
     held_out = usable.where(_holdout(F.col("osm_id"), folds))
     fitted = _fit_amenity_model(training, smoothing)

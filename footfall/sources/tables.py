@@ -9,6 +9,7 @@ scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -46,9 +47,14 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
 
 
-def table_location(spark: SparkSession, name: str, workspace: str | None = None) -> str:
+def source_key(source: str) -> str:
+    """A short folder name for what is derived from the tables at ``source``."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+
+
+def table_location(spark: SparkSession, name: str, source: str, workspace: str | None = None) -> str:
     base = workspace.rstrip("/") if workspace else workspace_dir(spark) + "/footfall-tables"
-    return f"{base}/{name}"
+    return f"{base}/{source_key(source)}/{name}"
 
 
 def replace_table(df: DataFrame, location: str) -> DataFrame:
@@ -62,9 +68,10 @@ def replace_table(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.parquet(location)
 
 
-def materialize_table(df: DataFrame, name: str, workspace: str | None = None) -> DataFrame:
-    """Store ``df`` as the named table of this study and read it back."""
-    return replace_table(df, table_location(df.sparkSession, name, workspace))
+def materialize_table(df: DataFrame, name: str, source: str, workspace: str | None = None) -> DataFrame:
+    """Store ``df`` as the named table of the study over ``source`` and read it back.
+    Studies over other inputs keep their own tables."""
+    return replace_table(df, table_location(df.sparkSession, name, source, workspace))
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

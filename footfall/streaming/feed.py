@@ -17,10 +17,9 @@ are read from the stored tables once the stream is drained.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +27,7 @@ from footfall.functions.temporal import seconds_between
 from footfall.operators.ordered import OrderedScan
 from footfall.plans.quality import CLEAN_CHECKIN_COLUMNS, validated_checkins
 from footfall.sources import schemas
-from footfall.sources.tables import workspace_dir
+from footfall.sources.tables import source_key, workspace_dir
 
 BATCH = "batch_id"
 MAX_LATENESS_S = 48 * 3600
@@ -94,8 +93,7 @@ class FeedTables:
 
 def feed_tables(spark: SparkSession, job: str, source: str) -> FeedTables:
     """A folder for ``job`` reading ``source``, under the shared workspace."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return FeedTables(f"{workspace_dir(spark)}/footfall-streams/{job}-{digest}")
+    return FeedTables(f"{workspace_dir(spark)}/footfall-streams/{job}-{source_key(source)}")
 
 
 def _ensure(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -107,9 +105,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int | Column) -> None:
+    """Replace the partition of ``batch_id``, or of each batch that a column gives."""
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        df.withColumn(BATCH, (F.lit(batch_id) if isinstance(batch_id, int) else batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
@@ -160,6 +159,28 @@ def stored_events(spark: SparkSession, tables: FeedTables, before: int | None =
     return both if before is None else both.where(F.col(BATCH) < before)
 
 
+def store_events(deliveries: DataFrame, tables: FeedTables, first_batch: int, batch_id: int | Column) -> None:
+    """Validate ``deliveries`` and store the events that no batch before ``first_batch``
+    holds, valid and quarantined ones apart."""
+    validated = validated_checkins(deliveries).withColumnRenamed("problem", "reason")
+    seen = stored_events(deliveries.sparkSession, tables, before=first_batch).select("checkin_id")
+    first_seen = validated.join(seen, "checkin_id", "left_anti")
+    _write_batch(first_seen.where(F.col("reason").isNull()), tables.clean, batch_id)
+    _write_batch(first_seen.where(F.col("reason").isNotNull()), tables.quarantine, batch_id)
+
+
+def _is_closed(newest, gap_minutes: int) -> Column:
+    """Whether no event counted after the delivery time ``newest`` can extend a session:
+    it ended more than 48 hours plus the gap before."""
+    return seconds_between("session_end", F.lit(str(newest)).cast("timestamp_ntz")) > (
+        MAX_LATENESS_S + gap_minutes * 60
+    )
+
+
+def _newest_delivery(events: DataFrame):
+    return events.agg(F.max("received_at")).first()[0]
+
+
 class FeedSink:
     """The ``foreachBatch`` function shared by the streaming jobs."""
 
@@ -173,18 +194,14 @@ class FeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         t = self.tables
-        validated = validated_checkins(batch).withColumnRenamed("problem", "reason")
-        seen = stored_events(spark, t, before=batch_id).select("checkin_id")
-        first_seen = validated.join(seen, "checkin_id", "left_anti")
-        _write_batch(first_seen.where(F.col("reason").isNull()), t.clean, batch_id)
-        _write_batch(first_seen.where(F.col("reason").isNotNull()), t.quarantine, batch_id)
+        store_events(batch, t, batch_id, batch_id)
         fresh = stored_events(spark, t).where(F.col(BATCH) == batch_id)
         if "hourly" in self.outputs:
             _write_batch(window_counts(fresh, 60), t.hourly, batch_id)
         if "alerts" in self.outputs:
             self._alerts(spark, fresh, batch_id)
         if "sessions" in self.outputs:
-            self._closed_sessions(spark, fresh, batch_id)
+            self._closed_sessions(spark, batch_id)
 
     def _alerts(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         t = self.tables
@@ -197,21 +214,18 @@ class FeedSink:
         crossed = totals.where((F.col("_before") < self.threshold) & (F.col("_after") >= self.threshold))
         _write_batch(crossed.select("poi", "window_start", F.col("_after").alias("checkins")), t.alerts, batch_id)
 
-    def _closed_sessions(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        """Sessions of the users in this micro-batch that no future counted event can
-        extend: their last event is more than 48 hours plus the gap before the newest
-        delivery seen."""
-        t = self.tables
-        users = fresh.select("uid").where(F.col("uid").isNotNull()).distinct()
-        history = stored_events(spark, t).where(F.col(BATCH) <= batch_id)
-        newest = history.agg(F.max("received_at")).first()[0]
+    def _closed_sessions(self, spark: SparkSession, batch_id: int) -> None:
+        """Sessions of all users that this micro-batch closes: they can't be extended any
+        more, and still could after the micro-batch before."""
+        history = stored_events(spark, self.tables, before=batch_id + 1)
+        newest = _newest_delivery(history)
         if newest is None:
             return
-        closed = sessions(history.join(users, "uid", "left_semi"), self.gap_minutes).where(
-            seconds_between("session_end", F.lit(str(newest)).cast("timestamp_ntz"))
-            > MAX_LATENESS_S + self.gap_minutes * 60
-        )
-        _write_batch(closed, t.sessions, batch_id)
+        closed = sessions(history, self.gap_minutes).where(_is_closed(newest, self.gap_minutes))
+        earlier = _newest_delivery(history.where(F.col(BATCH) < batch_id))
+        if earlier is not None:
+            closed = closed.where(~_is_closed(earlier, self.gap_minutes))
+        _write_batch(closed, self.tables.sessions, batch_id)
 
 
 def run_feed(spark: SparkSession, source: str, tables: FeedTables, outputs: tuple[str, ...] = (),
@@ -261,6 +275,11 @@ def busy_venue_alerts(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return fired.join(final, ["poi", "window_start"])
 
 
-def user_sessions(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    """All sessions once the feed is drained: every one is closed by then."""
-    return sessions(stored_events(spark, tables))
+def user_sessions(spark: SparkSession, tables: FeedTables, gap_minutes: int = 30) -> DataFrame:
+    """The stored closed sessions and those that are still open."""
+    closed = _read(spark, tables.sessions, _SESSION_SCHEMA).drop(BATCH)
+    events = stored_events(spark, tables)
+    newest = _newest_delivery(events)
+    if newest is None:
+        return closed
+    return closed.unionByName(sessions(events, gap_minutes).where(~_is_closed(newest, gap_minutes)))
