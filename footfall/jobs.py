@@ -14,6 +14,7 @@ from footfall.plans import activity, graph, places, prediction, quality, social,
 from footfall import streaming
 from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
+from footfall.study import run_study
 from footfall.sources.tables import is_folder
 from footfall.sources import (
     materialize_table,
@@ -42,21 +43,16 @@ def _events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def _building_pairs(spark, tables_dir):
-    """Events x building rows, computed once per job and stored, because the winner,
-    the category visits and the cohort's building visits all filter it."""
+    """Events, building rows, and the pairs of both, computed once per job and stored,
+    because the winner, the category visits and the cohort's building visits filter them."""
     raw, events = _events(spark, tables_dir)
-    polygons = read_polygons(spark, tables_dir)
-    return raw, events, polygons, reliable_checkpoint(places.building_pairs(events, polygons, raw))
-
-
-def _winner(spark, tables_dir):
-    raw, events, polygons, pairs = _building_pairs(spark, tables_dir)
-    return raw, events, pairs, places.busiest_from_pairs(pairs)
+    layer = reliable_checkpoint(places.building_layer(read_polygons(spark, tables_dir)))
+    return events, layer, reliable_checkpoint(places.building_pairs(events, layer, raw))
 
 
 def _category_visits(spark, tables_dir):
-    raw, events, pairs, winner = _winner(spark, tables_dir)
-    return raw, events, pairs, places.category_from_pairs(pairs, winner)
+    events, layer, pairs = _building_pairs(spark, tables_dir)
+    return events, layer, pairs, places.category_from_pairs(pairs, places.busiest_from_pairs(pairs, layer))
 
 
 def busiest_amenity_building(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,9 +153,8 @@ def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cohort(spark, tables_dir):
-    raw, events, pairs, visits = _category_visits(spark, tables_dir)
-    cohort = social.covisiting_friends(visits, read_friends(spark, tables_dir))
-    return raw, events, pairs, visits, cohort
+    events, layer, pairs, visits = _category_visits(spark, tables_dir)
+    return events, layer, pairs, visits, social.covisiting_friends(visits, read_friends(spark, tables_dir))
 
 
 def covisiting_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,17 +172,14 @@ def cohort_visits_by_day_part(spark: SparkSession, tables_dir: str) -> DataFrame
     return social.cohort_visits_by_day_part(social.cohort_visit_times(visits, cohort))
 
 
-def _cohort_building_visits(spark, tables_dir):
-    _, _, pairs, _, cohort = _cohort(spark, tables_dir)
-    return social.with_place_type(pairs), cohort
-
-
 def cohort_place_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return social.cohort_place_profile(*_cohort_building_visits(spark, tables_dir))
+    _, _, pairs, _, cohort = _cohort(spark, tables_dir)
+    return social.cohort_place_profile(social.with_place_type(pairs), cohort)
 
 
 def cohort_building_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return social.cohort_building_visits(*_cohort_building_visits(spark, tables_dir))
+    _, layer, pairs, _, cohort = _cohort(spark, tables_dir)
+    return social.cohort_building_visits(social.with_place_type(pairs), cohort, layer)
 
 
 def amenity_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +196,7 @@ def friend_covisits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _member(spark, tables_dir):
-    _, events, _, _, cohort = _cohort(spark, tables_dir)
+    events, _, _, _, cohort = _cohort(spark, tables_dir)
     return events, trajectory.most_active_member(events, cohort)
 
 
@@ -261,12 +253,9 @@ def reference_workload(spark: SparkSession, tables_dir: str, workspace: str | No
     step reads the stored table, so no step re-runs the spatial join of an earlier one
     and a rerun (or a restart after a failure) replaces every table with the same rows.
     """
-    raw, events = _events(spark, tables_dir)
-    polygons = read_polygons(spark, tables_dir)
+    events, layer, pairs = _building_pairs(spark, tables_dir)
     friends = read_friends(spark, tables_dir)
-
-    pairs = reliable_checkpoint(places.building_pairs(events, polygons, raw))
-    winner = materialize_table(places.busiest_from_pairs(pairs), WINNER_TABLE, tables_dir, workspace)
+    winner = materialize_table(places.busiest_from_pairs(pairs, layer), WINNER_TABLE, tables_dir, workspace)
     visits = places.category_from_pairs(pairs, winner)
     cohort = materialize_table(social.covisiting_friends(visits, friends), COHORT_TABLE, tables_dir, workspace)
     member = materialize_table(trajectory.most_active_member(events, cohort), MEMBER_TABLE, tables_dir, workspace)
@@ -277,6 +266,12 @@ def reference_workload(spark: SparkSession, tables_dir: str, workspace: str | No
     return materialize_table(trajectory.trajectory_lines(events, top_days), LINES_TABLE, tables_dir, workspace)
 
 
+def full_study_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seventeen results of the study over one spatial join, each stored as a table,
+    and a report with a row for each; a stopped run goes on where it ended."""
+    return run_study(spark, tables_dir)
+
+
 def all_user_trajectory_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trajectory.all_user_legs(_events(spark, tables_dir)[1])
 

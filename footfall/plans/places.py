@@ -30,24 +30,39 @@ from footfall.plans.common import (
     polygon_levels,
     tagged_polygons,
 )
+from footfall.sources.tables import reliable_checkpoint
 
 
-def building_pairs(events: DataFrame, polygons: DataFrame, raw_checkins: DataFrame | None = None,
+def building_layer(polygons: DataFrame, grid: GridOptions = DEFAULT_GRID) -> DataFrame:
+    """The polygon rows tagged ``building``, each with a number, ``building_row``.
+
+    Later steps carry the number and look the footprint up where they need it.  The
+    numbers hold for a stored copy only, so store the layer before using it twice.
+    """
+    return tagged_polygons(polygons, "building", grid=grid).withColumn(
+        "building_row", F.monotonically_increasing_id()
+    )
+
+
+def building_pairs(events: DataFrame, layer: DataFrame, raw_checkins: DataFrame | None = None,
                    grid: GridOptions = DEFAULT_GRID) -> DataFrame:
-    """Every (event, polygon row tagged ``building``) containment pair, with the row's
-    ``osm_id``, ``amenity``, ``building``, ``has_amenity`` and ``way`` in degrees.
+    """Every (event, building row) containment pair, with the row's ``building_row``,
+    ``osm_id``, ``amenity``, ``building`` and ``has_amenity``, but without its footprint.
 
     The place study needs three nested polygon sets (building rows, those that also
     carry an amenity key, and those of the winning amenity); all three are filters of
     this one join, so a study runs the spatial join once.
     """
-    return match_points(events, tagged_polygons(polygons, "building", grid=grid), raw_checkins, grid)
+    return match_points(events, layer, raw_checkins, grid).drop("way")
+
 
+def busiest_from_pairs(pairs: DataFrame, layer: DataFrame) -> DataFrame:
+    """The busiest (amenity, footprint) among ``building_pairs`` rows with an amenity key.
 
-def busiest_from_pairs(pairs: DataFrame) -> DataFrame:
-    """The busiest (amenity, footprint) among ``building_pairs`` rows with an amenity key."""
-    groups = pairs.where("has_amenity").groupBy("amenity", "way").agg(
-        F.count("building").alias("number_of_checkins"),
+    Pairs are counted by building row; only the counts meet the footprints."""
+    counted = pairs.where("has_amenity").groupBy("building_row").agg(F.count("building").alias("_n"))
+    groups = layer.join(counted, "building_row").groupBy("amenity", "way").agg(
+        F.sum("_n").alias("number_of_checkins"),
         F.min("osm_id").alias("_first_osm_id"),
     )
     best = top_rows(
@@ -70,14 +85,12 @@ def busiest_amenity_building(events: DataFrame, polygons: DataFrame, raw_checkin
     """The (amenity, footprint) with the most check-ins among polygons tagged with both
     ``building`` and ``amenity``: ``amenity, way, number_of_checkins``.
 
-    Pairs are grouped on the footprint itself, so two rows with the same footprint and
-    amenity merge.  Only pairs whose building value is not NULL are counted.  Ties go
-    to the amenity (NULL last), then the smallest ``osm_id`` of the group.  The
-    grouping combines map-side, so the footprint is shuffled once per task and group,
-    not once per check-in.
+    Rows with the same footprint and amenity merge.  Only pairs whose building value is
+    not NULL are counted.  Ties go to the amenity (NULL last), then the smallest
+    ``osm_id`` of the group.
     """
-    polys = tagged_polygons(polygons, "building", "amenity", grid=grid)
-    return busiest_from_pairs(match_points(events, polys, raw_checkins, grid))
+    layer = reliable_checkpoint(building_layer(polygons, grid).where("has_amenity"))
+    return busiest_from_pairs(building_pairs(events, layer, raw_checkins, grid), layer)
 
 
 def category_visits(events: DataFrame, polygons: DataFrame, winner: DataFrame,

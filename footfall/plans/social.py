@@ -94,14 +94,6 @@ def cohort_visits_by_day_part(visit_times: DataFrame) -> DataFrame:
     )
 
 
-def building_visits(events: DataFrame, polygons: DataFrame, raw_checkins: DataFrame | None = None,
-                    grid: GridOptions = DEFAULT_GRID) -> DataFrame:
-    """Every (event, building row) containment pair, with ``type_building_not_null``:
-    the amenity when not NULL, else the building value."""
-    polys = tagged_polygons(polygons, "building", grid=grid)
-    return with_place_type(match_points(events, polys, raw_checkins, grid))
-
-
 def with_place_type(building_pairs: DataFrame) -> DataFrame:
     """Adds ``type_building_not_null``: the amenity when not NULL, else the building value."""
     return building_pairs.withColumn("type_building_not_null", F.coalesce("amenity", "building"))
@@ -124,11 +116,13 @@ def cohort_place_profile(visits: DataFrame, cohort: DataFrame) -> DataFrame:
     )
 
 
-def cohort_building_visits(visits: DataFrame, cohort: DataFrame) -> DataFrame:
+def cohort_building_visits(visits: DataFrame, cohort: DataFrame, layer: DataFrame) -> DataFrame:
     """The joined rows behind ``cohort_place_profile``: one per (cohort row, event,
-    building row).  Each visit joins its member's weight once and is then repeated
-    ``weight`` times, after the shuffle."""
-    joined = visits.join(cohort_weights(cohort), visits["uid"] == F.col("user_id"))
+    building row), with the footprint from ``layer``.  Each visit joins its member's
+    weight and its footprint once and is then repeated ``weight`` times, after the shuffles."""
+    joined = visits.join(cohort_weights(cohort), visits["uid"] == F.col("user_id")).join(
+        layer.select("building_row", "way"), "building_row"
+    )
     return joined.select(
         "user_id",
         "date",
