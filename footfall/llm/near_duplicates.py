@@ -239,7 +239,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rest = stored(candidates(open_members, True).join(tried, ["a", "b"], "left_anti"), "open-pairs")
     more = stored(_verified(rows, rest), "more-links")
     equal = copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    final = connected_components(links.union(more).union(equal)).select(F.col("node").alias("id"), "component")
+    # the groups of the first pass connect the same documents as its links, with fewer edges
+    found = groups.where("node != component").selectExpr("node a", "component b")
+    final = connected_components(found.union(more).union(equal)).select(F.col("node").alias("id"), "component")
     return profiles.select("id", "n").join(stored(final, "similar-groups"), "id", "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
 
