@@ -165,7 +165,8 @@ def _in_slices(docs: DataFrame) -> DataFrame:
     rows = docs.withColumn("slice", slice_of("id"))
     after = rows.where(F.col("id").isin([int(t) for t in tops])).withColumn("slice", (F.col("slice") + 1) % len(tops))
     both = rows.withColumn("ahead", F.lit(False)).unionByName(after.withColumn("ahead", F.lit(True)))
-    return both.repartition(count, "slice").sortWithinPartitions("slice", "ahead", F.desc("id"), "text")
+    # a partition for each slice; hashing the few slice numbers would pile them up
+    return both.repartitionById(count, "slice").sortWithinPartitions("slice", "ahead", F.desc("id"), "text")
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
