@@ -6,16 +6,21 @@ Jaccard similarity of at least 3/4; then they differ in at most (|A| + |B|) / 7
 * **Sketches.** Shingles are XOR-hashed into bits: each flips one bit of the sketch.  The
   Hamming distance of two sketches never exceeds the number of shingles in which the sets
   differ, so a larger distance than allowed rules a pair out.
-* **Pigeonholes.** The shingles are also dealt into parts, about two to four for each
-  part, by size band, and a part is named by the XOR of all its shingles.  So few
+* **Rare shingles.** Linked sets share three quarters of the larger one, so with all
+  shingles in one order, the first quarter of each set (and one more) has a shingle that is
+  among the first of the other too.  Sets of fewer than 32 shingles meet in these.  Rare
+  ones come first, so a phrase that many unlike documents share brings few together.
+* **Pigeonholes.** The shingles of larger sets are dealt into parts, about two to four for
+  each part, by size band, and a part is named by the XOR of all its shingles.  So few
   differences can't touch every part, and linked documents meet in a part that is equal in
-  both.  Sets of fewer than 32 shingles use every shingle as a part, sets up to about 200
-  all their parts; larger ones use 48 parts, of which a pair at the threshold has an equal
-  one with a probability above 1 - 1e-8, and closer pairs sooner.
+  both.  Sets up to about 200 use all their parts; larger ones use 48 parts, of which a pair
+  at the threshold has an equal one with a probability above 1 - 1e-8, and closer pairs sooner.
 * **Verification.** Pairs that meet and whose sketches allow it are compared shingle by
   shingle.  The first pass tries one partner for each member of a part, which joins groups
   of near copies without listing their pairs.  The second pass tries every pair that is
-  still in different groups, so no link between groups is missed.
+  still in different groups, so no link between groups is missed.  Members of a large part
+  are dealt into blocks: the first pass stays within them, the second takes each pair of
+  blocks as a task's unit of work, without those inside the part's largest group.
 
 Copies of a set are one node.  Rows that share an id count as one document.  Texts without
 words, NULL texts and NULL ids link with nothing.
@@ -37,8 +42,12 @@ from footfall.operators.components import connected_components
 
 SKETCH_BITS = 2048
 PARTS = 48
-#: Sets below this size use every shingle as a part.
+#: Sets below this size meet in their rare shingles.
 SMALL = 32
+#: Counters for how common shingles are; those that share one count together.
+COUNTERS = 1 << 20
+#: Members of a part that are compared with each other at a time.
+BLOCK = 4096
 #: Up to this many documents are named to every task when their sets are read again.
 BROADCAST_IDS = 2_000_000
 
@@ -73,10 +82,9 @@ def sketch(shingles: np.ndarray) -> bytes:
 
 
 def part_names(shingles: np.ndarray) -> np.ndarray:
-    """Names of the parts in which a set can meet those it may link with."""
+    """Names of the parts in which a set can meet larger ones, or any if it is large itself."""
     n, names = shingles.size, []
     if n < SMALL:
-        names.append(shingles)
         bands = [SMALL]
     else:
         bands = [1 << (n.bit_length() - 1), 2 << (n.bit_length() - 1)]
@@ -90,11 +98,32 @@ def part_names(shingles: np.ndarray) -> np.ndarray:
         if part.size:
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             names.append(mixed(np.bitwise_xor.reduceat(tokens, first) + part[first] * _MULTIPLIER + np.uint64(low)))
-    return np.concatenate(names) if names else shingles
+    return np.concatenate(names) if names else shingles[:0]
+
+
+def rarest(sets: pa.Array, counts: np.ndarray) -> pa.Array:
+    """The first quarter of each set, and one more, with its shingles from rare to common."""
+    size = sets.value_lengths().to_numpy(zero_copy_only=False)
+    shingles = sets.flatten().to_numpy()
+    row = np.repeat(np.arange(size.size), size)
+    order = np.lexsort((shingles, counts[shingles & (COUNTERS - 1)], row))
+    wanted = np.minimum(size, size // 4 + 1)
+    place = np.arange(shingles.size) - np.repeat(np.cumsum(size) - size, size)
+    ends = np.append(0, np.cumsum(wanted)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles[order][place < wanted[row]]))
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each counter occur in ``sets`` (shingles)."""
+    counter = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")
+    found = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toArrow()
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[found["counter"].to_numpy()] = np.minimum(found["count"].to_numpy(), 2**32 - 1)
+    return counts
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text its set's size, 128-bit name, sketch and part names."""
+    """For each text its set's size, 128-bit name, sketch, part names and, if it is small, shingles."""
     for batch in batches:
         for start, end in slices(batch.column(1)):
             part = batch.slice(start, end - start)
@@ -106,19 +135,21 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.array([s.sum(dtype=np.uint64) for s in second], np.uint64).view(np.int64)),
                 pa.array([sketch(s) for s in sets], pa.binary()),
                 pa.array([part_names(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
-            ], ["id", "n", "high", "low", "sketch", "parts"])
+                pa.array([s.view(np.int64) if s.size < SMALL else [] for s in sets], pa.list_(pa.int64())),
+            ], ["id", "n", "high", "low", "sketch", "parts", "shingles"])
 
 
 def _pairs(exhaustive: bool):
-    """Pairs of members of a part that may link, from rows sorted by part.
+    """Pairs of members of a cell that may link, from rows sorted by cell.
 
-    Without ``exhaustive`` each member gets one partner at most."""
+    Without ``exhaustive`` each member gets one partner at most.  In a cell of two blocks,
+    told apart by ``side``, only members of different ones are paired."""
 
     def may_link(rows, i, j):
         small, large = np.minimum(rows["n"][i], rows["n"][j]), np.maximum(rows["n"][i], rows["n"][j])
         fits = 4 * small >= 3 * large
         i, j = i[fits], j[fits]
-        apart = rows["component"][i] != rows["component"][j]
+        apart = (rows["component"][i] != rows["component"][j]) & ((rows["side"][i] != rows["side"][j]) | (rows["side"][i] == 0))
         i, j = i[apart], j[apart]
         near = np.zeros(i.size, bool)
         for at in range(0, i.size, 1 << 16):
@@ -128,21 +159,21 @@ def _pairs(exhaustive: bool):
         return i[near], j[near]
 
     def meet(rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        part = rows["part"]
-        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        group = np.repeat(first, np.diff(np.append(first, part.size)))
-        open_rows = np.arange(part.size)
+        cell = rows["cell"]
+        first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+        group = np.repeat(first, np.diff(np.append(first, cell.size)))
+        open_rows = np.arange(cell.size)
         if not exhaustive:
             rest = open_rows[group != open_rows]
             i, j = may_link(rows, rest, group[rest])
             yield i, j
-            done = np.zeros(part.size, bool)
+            done = np.zeros(cell.size, bool)
             done[i] = True
             open_rows = open_rows[~done]
         step = 1
         while True:
-            open_rows = open_rows[open_rows + step < part.size]
-            open_rows = open_rows[part[open_rows] == part[open_rows + step]]
+            open_rows = open_rows[open_rows + step < cell.size]
+            open_rows = open_rows[cell[open_rows] == cell[open_rows + step]]
             if not open_rows.size:
                 return
             i, j = may_link(rows, open_rows, open_rows + step)
@@ -155,7 +186,7 @@ def _pairs(exhaustive: bool):
         held: list[pa.RecordBatch] = []
 
         def pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            rows = {c: table[c].to_numpy() for c in ("part", "id", "n", "component")}
+            rows = {c: table[c].to_numpy() for c in ("cell", "id", "n", "component", "side")}
             rows["sketch"] = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
             for i, j in meet(rows):
                 if i.size:
@@ -165,9 +196,9 @@ def _pairs(exhaustive: bool):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            part = batch.column(0).to_numpy()
-            last = int(np.searchsorted(part, part[-1]))  # the last part may go on in the next batch
-            if last or held and held[-1].column(0)[-1].as_py() != part[0]:
+            cell = batch.column(0).to_numpy()
+            last = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on in the next batch
+            if last or held and held[-1].column(0)[-1].as_py() != cell[0]:
                 yield from pairs_of(pa.Table.from_batches([*held, batch.slice(0, last)]))
                 held = []
             held.append(batch.slice(last))
@@ -177,13 +208,50 @@ def _pairs(exhaustive: bool):
     return search
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose part has other members, from rows sorted by part."""
-    shared = SharedKeys("part")
-    for batch in batches:
-        yield from shared.push(pa.Table.from_batches([batch])).combine_chunks().to_batches()
-    if shared.rest() is not None:
-        yield from shared.rest().to_batches()
+def _shared(block: int):
+    """The rows whose part has other members, from rows sorted by part, in blocks of a part's members."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, last, seen = SharedKeys("part"), None, 0
+
+        def in_blocks(rows: pa.Table | None) -> Iterator[pa.RecordBatch]:
+            nonlocal last, seen
+            if not rows:
+                return
+            part = rows["part"].to_numpy()
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            place = np.arange(part.size) - np.repeat(first, np.diff(np.append(first, part.size)))
+            if part[0] == last:
+                place[part == last] += seen
+            last, seen = part[-1], int(place[-1]) + 1
+            yield from rows.append_column("block", pa.array(place // block)).combine_chunks().to_batches()
+
+        for batch in batches:
+            yield from in_blocks(shared.push(pa.Table.from_batches([batch])))
+        yield from in_blocks(shared.rest())
+
+    return search
+
+
+def _block_pairs(members: DataFrame, block: int) -> DataFrame:
+    """``members`` of parts with several groups, once for each cell in which they are compared.
+
+    A small part is one cell.  In a larger one, each pair of blocks is a cell, except pairs
+    within the part's largest group, whose members are linked already."""
+    sizes = members.groupBy("part", "component").count().groupBy("part").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main")).where("size > main.count")
+    large = F.col("size") > block
+    in_main = large & (F.col("component") == F.col("main.component"))
+    blocks = lambda count: F.ceil(count / block)
+    others = F.when(large, blocks(F.col("size") - F.col("main.count"))).otherwise(1)
+    mains = F.when(large, blocks(F.col("main.count"))).otherwise(0)
+    draw = F.xxhash64("part", "id")
+    own = F.when(in_main, F.col("others") + F.pmod(draw, F.col("mains"))).otherwise(F.pmod(draw, F.col("others")))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    placed = members.join(sizes, "part").withColumns({"others": others, "mains": mains}).withColumns({"own": own, "last": last})
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).select(
+        F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component",
+        F.signum(F.col("own") - F.col("other")).cast("int").alias("side"))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -216,27 +284,35 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``(id, n_shingles, component)`` for each row of ``docs``: the size of its set and the
     smallest id that it reaches through links, its own included."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    profiles = stored(rows.mapInArrow(_profiles, "id long, n long, high long, low long, sketch binary, parts array<long>"), "profiles")
+    profiles = stored(rows.mapInArrow(_profiles, "id long, n long, high long, low long, sketch binary, parts array<long>, shingles array<long>"), "profiles")
     known = profiles.where("id is not null and n > 0")
     sets = known.groupBy("high", "low").agg(F.min("id").alias("first"))
     copies = stored(known.select("id", "high", "low").join(sets, ["high", "low"]).select("id", "first"), "equal-sets")
     firsts = copies.where("id = first").select("id").distinct()
     nodes = known.join(firsts, "id", "left_semi").dropDuplicates(["id", "high", "low"])
-    in_parts = nodes.select(F.explode("parts").alias("part"), "id").repartition("part").sortWithinPartitions("part")
-    shared = stored(in_parts.mapInArrow(_shared, "part long, id long"), "shared-parts")
+    counts = _shingle_counts(known)
+
+    @F.arrow_udf("array<long>")
+    def rare(sets: pa.Array) -> pa.Array:
+        return rarest(sets, counts)
+
+    in_parts = nodes.select(F.explode(F.concat("parts", rare("shingles"))).alias("part"), "id")
+    # members in an order of each part's own, so that groups of near copies grow together across blocks
+    in_parts = in_parts.repartition("part").sortWithinPartitions("part", F.xxhash64("part", "id"))
+    shared = stored(in_parts.mapInArrow(_shared(BLOCK), "part long, id long, block long"), "shared-parts")
     sketches = nodes.select("id", "n", "sketch")
 
     def candidates(members: DataFrame, exhaustive: bool) -> DataFrame:
-        order = members.select("part", "id", "n", "sketch", "component").repartition("part").sortWithinPartitions("part", "n", "id")
+        order = members.join(sketches, "id").select("cell", "id", "n", "sketch", "component", "side")
+        order = order.repartition("cell").sortWithinPartitions("cell", "n", "id")
         return order.mapInArrow(_pairs(exhaustive), "a long, b long").distinct()
 
-    tried = stored(candidates(shared.join(sketches, "id").withColumn("component", F.col("id")), False), "tried-pairs")
+    blocks = shared.select(F.xxhash64("part", "block").alias("cell"), "id", F.col("id").alias("component"), F.lit(0).alias("side"))
+    tried = stored(candidates(blocks, False), "tried-pairs")
     links = stored(_verified(rows, tried), "links")
     groups = stored(connected_components(links), "link-groups")
     grouped = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_parts = grouped.groupBy("part").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("part")
-    open_members = grouped.join(mixed_parts, "part", "left_semi").join(sketches, "id")
-    rest = stored(candidates(open_members, True).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    rest = stored(candidates(_block_pairs(grouped, BLOCK), True).join(tried, ["a", "b"], "left_anti"), "open-pairs")
     more = stored(_verified(rows, rest), "more-links")
     equal = copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     # the groups of the first pass connect the same documents as its links, with fewer edges

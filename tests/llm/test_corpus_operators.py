@@ -132,6 +132,38 @@ def test_near_duplicates_at_the_threshold(spark):
     assert found[2] == 1 and found[6] == 5 and found[7] == 7 and found[17] == 10
 
 
+def test_common_phrase_brings_no_unlike_documents_together(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    texts = pa.array([f"all rights reserved by us {' '.join(f'w{i}x{k}' for k in range(i % 20))}" for i in range(5, 500)])
+    sets = [s.view(np.int64) for s in near_duplicates.shingle_sets(texts) if s.size > 3]
+    counts = near_duplicates._shingle_counts(spark.createDataFrame([(s.tolist(),) for s in sets], "shingles array<long>"))
+    met = Counter(x for names in near_duplicates.rarest(pa.array(sets, pa.list_(pa.int64())), counts).to_pylist() for x in names)
+    assert max(met.values()) == 1
+
+
+def test_large_parts_are_compared_in_blocks(spark, monkeypatch):
+    """One group of near copies, pairs of near copies and single texts around common phrases."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    phrase = "one phrase that they all share "
+    texts = {i: phrase * 2 + " ".join(f"g{k}" for k in range(60)) + f" end{i}" for i in range(40)}
+    texts |= {100 + i: phrase + " ".join(f"p{i // 2}q{k}" for k in range(12)) + f" end{i}" for i in range(40)}
+    texts |= {200 + i: phrase + " ".join(f"s{(i + k) // 3}" for k in range(i % 6)) for i in range(40)}
+    found = {r.id: r.component for r in near_duplicates.link_documents(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
+    assert found == _groups(texts)[1]
+
+    # every pair of members from different groups shares a cell, and none of them holds a whole part
+    members = spark.createDataFrame([(7, i, 0 if i < 50 else i) for i in range(70)], "part long, id long, component long")
+    cells = {}
+    for r in near_duplicates._block_pairs(members, 10).collect():
+        cells.setdefault(r.cell, []).append(r)
+    met = Counter((x.id, y.id) for rows in cells.values() for x in rows for y in rows
+                  if x.id < y.id and y.id >= 50 and (x.side != y.side or x.side == 0))
+    assert met == {(x, y): 1 for y in range(50, 70) for x in range(y)}
+    assert max(map(len, cells.values())) < 50
+
+
 def test_repeated_bytes(spark):
     """Passages inside one text, across texts, over non-ASCII characters, and runs of one byte."""
     passage = "".join(f"é{i}-" for i in range(80))
