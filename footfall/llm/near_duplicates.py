@@ -8,12 +8,12 @@ Jaccard similarity of at least 3/4; then they differ in at most (|A| + |B|) / 7
   differ, so a larger distance than allowed rules a pair out.
 * **Rare shingles.** Linked sets share three quarters of the larger one, so with all
   shingles in one order, the first quarter of each set (and one more) has a shingle that is
-  among the first of the other too.  Sets of fewer than 32 shingles meet in these.  Rare
+  among the first of the other too.  Sets of fewer than 64 shingles meet in these.  Rare
   ones come first, so a phrase that many unlike documents share brings few together.
 * **Pigeonholes.** The shingles of larger sets are dealt into parts, about two to four for
   each part, by size band, and a part is named by the XOR of all its shingles.  So few
   differences can't touch every part, and linked documents meet in a part that is equal in
-  both.  Sets up to about 200 use all their parts; larger ones use 48 parts, of which a pair
+  both.  Sets of up to 127 use all their parts; larger ones use 48 parts, of which a pair
   at the threshold has an equal one with a probability above 1 - 1e-8, and closer pairs sooner.
 * **Verification.** Pairs that meet and whose sketches allow it are compared shingle by
   shingle.  The first pass tries one partner for each member of a part, which joins groups
@@ -43,7 +43,7 @@ from footfall.operators.components import connected_components
 SKETCH_BITS = 2048
 PARTS = 48
 #: Sets below this size meet in their rare shingles.
-SMALL = 32
+SMALL = 64
 #: Counters for how common shingles are; those that share one count together.
 COUNTERS = 1 << 20
 #: Members of a part that are compared with each other at a time.

@@ -132,6 +132,13 @@ def test_near_duplicates_at_the_threshold(spark):
     assert found[2] == 1 and found[6] == 5 and found[7] == 7 and found[17] == 10
 
 
+def test_link_of_medium_sets(spark):
+    """Sets of 47 and 62 shingles; the 15 more fall on every part of sixteen that the others fill."""
+    short = " ".join(f"w7735x{k}" for k in range(51))
+    docs = spark.createDataFrame([(1, short), (2, short + " " + " ".join(f"v936x{k}" for k in range(15)))], "doc_id long, text string")
+    assert {(r.id, r.n_shingles, r.component) for r in near_duplicates.link_documents(docs).collect()} == {(1, 47, 1), (2, 62, 1)}
+
+
 def test_common_phrase_brings_no_unlike_documents_together(spark):
     import numpy as np
     import pyarrow as pa
