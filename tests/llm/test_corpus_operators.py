@@ -254,6 +254,15 @@ def test_personal_data(spark):
     assert found[2] == found[3] == []
 
 
+def test_personal_data_in_long_runs(spark):
+    """Made-up texts with one run of tens of thousands of digits or labels, and an address after it."""
+    runs = ["0 1 " * 15_000, "a@b" + ".c" * 30_000, "a (at) b" + " (dot) c" * 30_000]
+    docs = spark.createDataFrame([(i, f"{run}; 10.0.0.1") for i, run in enumerate(runs)], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_personal_data(docs).collect()}
+    assert all(("ip", len(run) + 2, len(run) + 10) in found[i] for i, run in enumerate(runs))
+    assert ("email", 0, len(runs[1])) in found[1]
+
+
 OPERATORS = {
     "decontamination": lambda d: decontamination.find_windows(
         decontamination.build_index(d), d.select(d.doc_id.alias("item_id"), d.text).where("item_id = 1")),
