@@ -39,6 +39,7 @@ _NAMED = re.compile(r"\b(?:id|class)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
 
 #: Tags whose text is never shown, and tags that never hold main text.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in _RAW}
 _ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 _CONTENT = {"article", "main"}
 _CONTAINERS = _ASIDE | _CONTENT | {"body", "div", "section", "ul", "ol", "table"}
@@ -55,7 +56,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
     """``(path, is content or may be, text)`` of every block of text, in page order."""
     stack: list[tuple[str, str, bool, bool]] = []  # tag, path, outside the main text, inside an article
     pieces: list[str] = []
-    at, raw = 0, ""
+    at = 0
 
     def closed() -> Iterator[tuple[str, bool, str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -63,16 +64,15 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         if text:
             yield (stack[-1][1] if stack else ""), not (stack and stack[-1][2]), text
 
-    for token in _TOKEN.finditer(page):
-        if not raw:
-            pieces.append(page[at:token.start()])
+    while token := _TOKEN.search(page, at):
+        pieces.append(page[at:token.start()])
         at = token.end()
         end, tag = token[1], (token[2] or "").lower()
-        if raw:
-            raw = "" if end and tag == raw else raw
-            continue
         if tag in _RAW:
-            raw = "" if end or token[3].endswith("/") else tag
+            if not end and not token[3].endswith("/"):
+                # what looks like a tag in there is none, such as '<n' in a script
+                close = _RAW_END[tag].search(page, at)
+                at = close.end() if close else len(page)
             continue
         if tag == "br":
             pieces.append(" ")
@@ -92,8 +92,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         # an article's own header holds its title
         side = tag in _ASIDE and not (in_article and tag == "header") or tag not in _CONTENT | {"body"} and not _SIDE_WORDS.isdisjoint(names)
         stack.append((tag, f"{path}>{'.'.join([tag, *names])}", outside or side, in_article or tag in _CONTENT))
-    if not raw:
-        pieces.append(page[at:])
+    pieces.append(page[at:])
     yield from closed()
 
 

@@ -233,6 +233,11 @@ def test_page_text(spark):
     assert found == {**{i: f"Title {i}\nFish & chips {i} more\nlast bold" for i in range(5)}, 8: "", 9: "loose < text"}
 
 
+def test_text_after_scripts_is_kept():
+    page = "<p>one</p><script>for(i=0;i<n;i++)f('i)</script><p>two</p><STYLE>a<b{}</Style ><p>three</p><script>if(a<b)"
+    assert [text for _, _, text in html_extraction.blocks(page)] == ["one", "two", "three"]
+
+
 def test_secrets():
     """All credentials here are made up for the test."""
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
