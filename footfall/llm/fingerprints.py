@@ -154,16 +154,20 @@ def _in_slices(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = [i / count for i in range(1, count + 1)]
-    # the largest id of each slice; every one of them occurs
-    tops = np.unique(np.array(docs.select("id").approxQuantile("id", steps, 0.2 / count) + [docs.agg(F.max("id")).first()[0]], np.int64)) \
-        if docs.take(1) else np.zeros(1, np.int64)
+    largest = docs.agg(F.max("id")).first()[0] or 0
+    # where slices end; quantiles are doubles, so large ones may be no id
+    ends = {min(int(q), largest) for q in docs.select("id").approxQuantile("id", steps, 0.2 / count)}
+    tops = np.array(sorted(ends | {largest}), np.int64)
 
     @F.arrow_udf("int")
     def slice_of(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(tops, ids.to_numpy(zero_copy_only=False)).astype(np.int32))
 
     rows = docs.withColumn("slice", slice_of("id"))
-    after = rows.where(F.col("id").isin([int(t) for t in tops])).withColumn("slice", (F.col("slice") + 1) % len(tops))
+    held = sorted(rows.groupBy("slice").agg(F.max("id").alias("top")).collect())
+    above = {r["slice"]: following["slice"] for r, following in zip(held, held[1:] + held[:1])}
+    after = rows.where(F.col("id").isin([r["top"] for r in held])).withColumn(
+        "slice", F.get(F.array(*[F.lit(above.get(s, 0)) for s in range(len(tops))]), F.col("slice")))
     both = rows.withColumn("ahead", F.lit(False)).unionByName(after.withColumn("ahead", F.lit(True)))
     # a partition for each slice; hashing the few slice numbers would pile them up
     return both.repartitionById(count, "slice").sortWithinPartitions("slice", "ahead", F.desc("id"), "text")

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions and on small tables with odd rows."""
 
 import base64
+import hashlib
 import json
 import math
 import re
@@ -197,6 +198,16 @@ def test_fingerprints_follow_content():
     assert fingerprints.likeness(a, other) < 0.1
 
 
+def test_every_large_id_has_a_next_text(spark):
+    ids = [2**63 - 1 - 97 * i for i in range(300)] + [-(2**62) + i for i in range(100)]
+    docs = spark.createDataFrame([(id_, f"text {id_} " * 3) for id_ in ids], "doc_id long, text string")
+    texts, order = {r.doc_id: r.text for r in docs.collect()}, sorted(ids, reverse=True)
+    found = {r.id: r.edited_sha256 for r in fingerprints.compare_with_edits(docs).collect()}
+    half = {id_: len(text) // 2 for id_, text in texts.items()}
+    assert found == {a: hashlib.sha256((texts[a][:len(texts[a]) - half[a]] + texts[b][:half[a]]).encode()).hexdigest()
+                     for a, b in zip(order, order[1:] + order[:1])}
+
+
 def test_toxicity_lexicon(spark):
     """Made-up insults ('blarg...') are learned; disguised ones are found; exceptions are silent."""
     rows = [(i, f"some plain words {i} " + (f"you blarg{'abcde'[i % 5]} there" if i % 4 == 0 else "are here"), int(i % 4 == 0)) for i in range(400)]
