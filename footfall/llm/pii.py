@@ -116,9 +116,10 @@ def _judged(spans: DataFrame) -> DataFrame | None:
     share = min(1.0, MAX_TRAINING / sum(counts.values()))
     draw = F.pmod(F.xxhash64("value", "before"), F.lit(1_000_000)) / 1_000_000
     rows = _features(spans).withColumn("label", F.col("checked").cast("double")).withColumn("_draw", draw)
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(rows.where(F.col("_draw") < 0.8 * share))
+    learned = F.col("_draw") < 0.8 * share
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(rows.where(learned))
     score = vector_to_array("probability")[1]
-    unseen = trees.transform(rows.where("checked").where((F.col("_draw") >= 0.8 * share) & (F.col("_draw") < share)))
+    unseen = trees.transform(rows.where("checked").where(~learned))
     mean = unseen.agg(F.avg(score)).first()[0]
     return trees.transform(rows.where("not checked")).where(score >= 0.5 * (mean or 1.0))
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import (decontamination, fingerprints, html_extraction, line_dedup, mixing, near_duplicates, pii, repeats,
                           secrets, toxicity)
@@ -279,6 +280,30 @@ def test_personal_data_in_long_runs(spark):
     assert ("email", 0, len(runs[1])) in found[1]
 
 
+def test_threshold_covers_all_spans_not_trained_on(spark, monkeypatch):
+    """Made-up numbers; a stand-in for the trees notes which spans it is given."""
+    given = []
+
+    class Trees:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, rows):
+            given.append({r.value for r in rows.where("checked").collect()})
+            return self
+
+        def transform(self, rows):
+            given.append({r.value for r in rows.where("checked").collect()})
+            return rows.withColumn("probability", F.col("features"))
+
+    monkeypatch.setattr(pii, "GBTClassifier", Trees)
+    monkeypatch.setattr(pii, "MAX_TRAINING", 100)
+    spans = spark.createDataFrame([(f"{i}-{i}", "", "", i % 2 == 0) for i in range(400)], "value string, before string, after string, checked boolean")
+    pii._judged(spans)
+    learned, unseen = given[:2]
+    assert learned and not learned & unseen and learned | unseen == {f"{i}-{i}" for i in range(0, 400, 2)}
+
+
 OPERATORS = {
     "decontamination": lambda d: decontamination.find_windows(
         decontamination.build_index(d), d.select(d.doc_id.alias("item_id"), d.text).where("item_id = 1")),
