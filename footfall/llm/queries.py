@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, fingerprints, html_extraction, line_dedup, mixing, near_duplicates, pii, repeats, secrets, toxicity
+from footfall.llm import decontamination, fingerprints, html_extraction, licenses, line_dedup, mixing, near_duplicates, pii, repeats, secrets, toxicity
 
 
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
@@ -103,3 +103,17 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return _span_digest(pii.find_personal_data(docs.select("doc_id", "text")), pii.BASE)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes.
+
+    The base labels are those of three phrases; their places are counted."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    base = F.filter("licenses", lambda p: p["label"].isin("cc-by", "gpl", "reserved"))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform(base, lambda p: p["first"].cast("long"))
+    cover = F.coalesce(F.array_max(F.transform("licenses", lambda p: p["cover"])), F.lit(0.0))
+    return licenses.find_licenses(docs.select("doc_id", "text")).select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("licenses")).alias("labels"), cover.alias("score"))
