@@ -13,6 +13,9 @@ inside Spark tasks; grouping, joining and counting are Spark's.
 * ``html_extraction``  main text of pages whose hosts share a template
 * ``pii``              personal data: candidate spans scored by boosted trees
 * ``secrets``          credentials, confirmed by decoding their structure
+* ``licenses``         license notices, found by word grams that vote on diagonals
+* ``conversations``    repair of conversations to alternating turns at the least cost
+* ``hard_negatives``   similar rows of other labels, from exact packed products
 * ``queries``          one ``(spark, tables_dir)`` job per operator
 """
 
