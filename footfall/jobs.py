@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import activity, graph, places, prediction, quality, social, trajectory
+from footfall.plans import activity, footprints, graph, places, prediction, quality, social, trajectory
 from footfall import streaming
 from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
@@ -141,6 +141,14 @@ def next_place_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction.next_place_type(typed)
 
 
+def nearest_building_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return footprints.nearest_building_matches(read_checkins(spark, tables_dir), read_polygons(spark, tables_dir))
+
+
+def building_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return footprints.building_overlaps(read_polygons(spark, tables_dir))
+
+
 def duplicate_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.duplicate_footprints(read_polygons(spark, tables_dir))
 
