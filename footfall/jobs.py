@@ -15,6 +15,7 @@ from footfall import streaming
 from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
 from footfall.study import run_study
+from footfall.streaming import building_days
 from footfall.sources.tables import is_folder
 from footfall.sources import (
     materialize_table,
@@ -450,3 +451,9 @@ def merge_checkin_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_checkins(spark, tables_dir)
     tables = streaming.feed_tables(spark, "merge_checkin_batches", f"{tables_dir.rstrip('/')}/checkins.parquet")
     return streaming.merge_batches(spark, raw, tables)
+
+
+def building_day_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily visits per building; a run adds only what came since the last one."""
+    table = building_days.building_days(spark, tables_dir)
+    return building_days.refresh(table, read_checkins(spark, tables_dir), read_polygons(spark, tables_dir))
