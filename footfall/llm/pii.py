@@ -32,13 +32,17 @@ MAX_TRAINING = 40_000
 BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "hidden_email", "local_phone", "id_number", "account")
 
+#: The characters before the @ of an address.  A match begins where a run of them begins, or right after
+#: the match before, so that long runs are read once.
+_MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+
 #: Repeated groups are possessive: Java keeps a stack frame for each turn of others, too many in long runs.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "email": _MAILBOX + r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)++",
+    "ip": r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "hidden_email": r"[A-Za-z0-9._%+-]+\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]+(\x20?([(\[]dot[)\]]|\.)\x20?[A-Za-z0-9-]+)++",
+    "hidden_email": _MAILBOX + r"\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]+(\x20?([(\[]dot[)\]]|\.)\x20?[A-Za-z0-9-]+)++",
     "local_phone": r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}",
     "id_number": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "account": r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}",

@@ -20,8 +20,10 @@ import heapq
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -45,7 +47,7 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "trash collection", "clown
 _LOOKALIKES = dict(zip("авекмнорстухіјѕԁԛԝһαβεικνορτυχγω", "abekmhopctyxijsdqwhabeiknoptuxyw"))
 _FOLDED = str.maketrans(_LOOKALIKES | {"i": "l", "|": "l", "ı": "l"})
 _AS_LETTERS = str.maketrans("013457@$!", "oleastasl")
-_DISGUISED = re.compile(r"(?<=[^\W\d_])[013457]+|[013457]+(?=[^\W\d_])|(?<=[^\W\d_])[@$!]+(?=[^\W\d_])")
+_DISGUISED = re.compile(r"(?<=[^\W\d_])[013457]+|(?<![013457])[013457]++(?=[^\W\d_])|(?<=[^\W\d_])[@$!]+(?=[^\W\d_])")
 _WORDS = re.compile(r"[^\W_]+")
 
 
@@ -88,7 +90,10 @@ def strength(text: str, automaton: ahocorasick.Automaton) -> float:
             hits.append((start, end, weight))
         elif not text[end + 1:end + 2].isalnum():
             silent.append((start, end))
-    total = sum(w for s, e, w in hits if not any(a <= s and e <= b for a, b in silent))
+    silent.sort()
+    starts, reach = [a for a, _ in silent], [*accumulate((b for _, b in silent), max)]
+    # the exceptions that begin no later than a hit silence it if one of them reaches its end
+    total = sum(w for s, e, w in hits if not ((n := bisect_right(starts, s)) and reach[n - 1] >= e))
     return total / (1 + math.log1p(len(text) / 1000))
 
 
