@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import activity, footprints, graph, places, prediction, quality, social, trajectory
+from footfall.plans import activity, footprints, graph, places, prediction, quality, social, suggestions, trajectory
 from footfall import streaming
 from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
@@ -396,6 +396,14 @@ def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.friend_communities(read_friends(spark, tables_dir))
 
 
+def friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.friend_suggestions(read_friends(spark, tables_dir))
+
+
+def place_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.place_suggestions(read_checkins(spark, tables_dir), read_polygons(spark, tables_dir), read_friends(spark, tables_dir))
+
+
 def colocated_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.colocated_friends(_events(spark, tables_dir)[1], read_friends(spark, tables_dir))
 

@@ -19,7 +19,6 @@ from footfall.plans.common import (
     DEFAULT_GRID,
     GridOptions,
     match_points,
-    objects_with_building_rows,
     tagged_polygons,
 )
 
@@ -157,7 +156,7 @@ def friend_covisits(events: DataFrame, polygons: DataFrame, friends: DataFrame,
     usable = events.where(F.col("uid").isNotNull() & F.col("date").isNotNull()).select(
         "checkin_id", "uid", "date", "geom"
     )
-    rows = objects_with_building_rows(polygons, grid)
+    rows = tagged_polygons(polygons, "building", grid=grid)
     presence = (
         match_points(usable, rows, raw_checkins, grid)
         .select("osm_id", "checkin_id", "uid", "date")
@@ -219,7 +218,7 @@ def friend_visit_influence(events: DataFrame, polygons: DataFrame, friends: Data
     usable = events.where(F.col("uid").isNotNull() & F.col("date").isNotNull()).select(
         "checkin_id", "uid", "date", "geom"
     )
-    rows = objects_with_building_rows(polygons, grid)
+    rows = tagged_polygons(polygons, "building", grid=grid)
     visits = match_points(usable, rows, raw_checkins, grid).select("uid", "osm_id", "date").distinct()
     firsts = visits.groupBy("uid", "osm_id").agg(F.min("date").alias("date"))
     edges = clean_edges(friends).select(F.col("aid").alias("uid"), F.col("bid").alias("friend"))

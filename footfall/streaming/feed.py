@@ -5,7 +5,8 @@ processed in micro-batches by one ``foreachBatch`` sink:
 
 1. re-deliveries inside the micro-batch collapse to the earliest delivery;
 2. events already stored by an earlier micro-batch are dropped (anti-join on
-   ``checkin_id`` against the stored batches before this one);
+   ``checkin_id`` against the stored batches before this one, of which only files with ids
+   in the same range are read);
 3. each output is written to a table partitioned by micro-batch id with dynamic
    partition overwrite, so replaying a micro-batch after a crash rewrites the same
    partition: nothing is lost and nothing is counted twice.
@@ -17,6 +18,7 @@ are read from the stored tables once the stream is drained.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,8 @@ from footfall.functions.temporal import seconds_between
 from footfall.operators.ordered import OrderedScan
 from footfall.plans.quality import CLEAN_CHECKIN_COLUMNS, validated_checkins
 from footfall.sources import schemas
-from footfall.sources.tables import source_key, workspace_dir
+from footfall.sources.tables import reliable_checkpoint, source_key, workspace_dir
+from footfall.streaming.session_table import changed_sessions, newest_sessions
 
 BATCH = "batch_id"
 MAX_LATENESS_S = 48 * 3600
@@ -88,7 +91,7 @@ class FeedTables:
 
     @property
     def sessions(self) -> str:
-        return f"{self.base}/closed_sessions"
+        return f"{self.base}/sessions"
 
 
 def feed_tables(spark: SparkSession, job: str, source: str) -> FeedTables:
@@ -106,9 +109,12 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int | Column) -> None:
-    """Replace the partition of ``batch_id``, or of each batch that a column gives."""
+    """Replace the partition of ``batch_id``, or of each batch that a column gives.
+
+    Rows of several batches are brought together by batch first, so that each gets few files."""
+    rows = df.withColumn(BATCH, (F.lit(batch_id) if isinstance(batch_id, int) else batch_id).cast("long"))
     (
-        df.withColumn(BATCH, (F.lit(batch_id) if isinstance(batch_id, int) else batch_id).cast("long"))
+        (rows if isinstance(batch_id, int) else rows.hint("rebalance", BATCH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
@@ -162,25 +168,18 @@ def stored_events(spark: SparkSession, tables: FeedTables, before: int | None =
 def store_events(deliveries: DataFrame, tables: FeedTables, first_batch: int, batch_id: int | Column) -> None:
     """Validate ``deliveries`` and store the events that no batch before ``first_batch``
     holds, valid and quarantined ones apart."""
+    low, high = deliveries.agg(F.min("checkin_id"), F.max("checkin_id")).first()
+    if low is None:
+        return
     validated = validated_checkins(deliveries).withColumnRenamed("problem", "reason")
-    seen = stored_events(deliveries.sparkSession, tables, before=first_batch).select("checkin_id")
-    first_seen = validated.join(seen, "checkin_id", "left_anti")
+    # ids grow over time, so only files of about the deliveries' age hold any in this range
+    near = F.col("checkin_id").between(low, high)
+    seen = stored_events(deliveries.sparkSession, tables, before=first_batch).where(near).select("checkin_id")
+    first_seen = reliable_checkpoint(validated.join(seen, "checkin_id", "left_anti"))
     _write_batch(first_seen.where(F.col("reason").isNull()), tables.clean, batch_id)
     _write_batch(first_seen.where(F.col("reason").isNotNull()), tables.quarantine, batch_id)
 
 
-def _is_closed(newest, gap_minutes: int) -> Column:
-    """Whether no event counted after the delivery time ``newest`` can extend a session:
-    it ended more than 48 hours plus the gap before."""
-    return seconds_between("session_end", F.lit(str(newest)).cast("timestamp_ntz")) > (
-        MAX_LATENESS_S + gap_minutes * 60
-    )
-
-
-def _newest_delivery(events: DataFrame):
-    return events.agg(F.max("received_at")).first()[0]
-
-
 class FeedSink:
     """The ``foreachBatch`` function shared by the streaming jobs."""
 
@@ -201,7 +200,7 @@ class FeedSink:
         if "alerts" in self.outputs:
             self._alerts(spark, fresh, batch_id)
         if "sessions" in self.outputs:
-            self._closed_sessions(spark, batch_id)
+            self._sessions(spark, fresh, batch_id)
 
     def _alerts(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         t = self.tables
@@ -214,18 +213,17 @@ class FeedSink:
         crossed = totals.where((F.col("_before") < self.threshold) & (F.col("_after") >= self.threshold))
         _write_batch(crossed.select("poi", "window_start", F.col("_after").alias("checkins")), t.alerts, batch_id)
 
-    def _closed_sessions(self, spark: SparkSession, batch_id: int) -> None:
-        """Sessions of all users that this micro-batch closes: they can't be extended any
-        more, and still could after the micro-batch before."""
-        history = stored_events(spark, self.tables, before=batch_id + 1)
-        newest = _newest_delivery(history)
-        if newest is None:
+    def _sessions(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+        """Sessions that this micro-batch's events begin, extend or join."""
+        new = reliable_checkpoint(sessions(fresh, self.gap_minutes))
+        first, last = new.agg(F.min("session_start"), F.max("session_end")).first()
+        if first is None:
             return
-        closed = sessions(history, self.gap_minutes).where(_is_closed(newest, self.gap_minutes))
-        earlier = _newest_delivery(history.where(F.col(BATCH) < batch_id))
-        if earlier is not None:
-            closed = closed.where(~_is_closed(earlier, self.gap_minutes))
-        _write_batch(closed, self.tables.sessions, batch_id)
+        gap = dt.timedelta(minutes=self.gap_minutes)
+        earlier = _read(spark, self.tables.sessions, _SESSION_SCHEMA).where(
+            (F.col(BATCH) < batch_id) & (F.col("session_end") >= F.lit(str(first - gap)).cast("timestamp_ntz"))
+            & (F.col("session_start") <= F.lit(str(last + gap)).cast("timestamp_ntz")))
+        _write_batch(changed_sessions(newest_sessions(earlier, BATCH), new, self.gap_minutes), self.tables.sessions, batch_id)
 
 
 def run_feed(spark: SparkSession, source: str, tables: FeedTables, outputs: tuple[str, ...] = (),
@@ -275,11 +273,6 @@ def busy_venue_alerts(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return fired.join(final, ["poi", "window_start"])
 
 
-def user_sessions(spark: SparkSession, tables: FeedTables, gap_minutes: int = 30) -> DataFrame:
-    """The stored closed sessions and those that are still open."""
-    closed = _read(spark, tables.sessions, _SESSION_SCHEMA).drop(BATCH)
-    events = stored_events(spark, tables)
-    newest = _newest_delivery(events)
-    if newest is None:
-        return closed
-    return closed.unionByName(sessions(events, gap_minutes).where(~_is_closed(newest, gap_minutes)))
+def user_sessions(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """All sessions of the events processed so far."""
+    return newest_sessions(_read(spark, tables.sessions, _SESSION_SCHEMA), BATCH)

@@ -32,7 +32,7 @@ def test_a_day_delivered_in_two_halves_is_merged_whole(spark, tmp_path):
     assert multiset(merge_batches(spark, raw, tables).collect()) == want
 
 
-def test_each_closed_session_is_stored_once(spark, tmp_path):
+def test_sessions_that_stay_as_they_are_are_stored_once(spark, tmp_path):
     batches = [
         [(1, 1, "2024-03-01 10:00", 1), (2, 1, "2024-03-01 10:20", 1), (3, 2, "2024-03-01 10:00", 1)],
         [(4, 2, "2024-03-05 10:00", 1), (5, 2, "2024-03-05 10:30", 1)],
@@ -42,9 +42,9 @@ def test_each_closed_session_is_stored_once(spark, tmp_path):
     for n, rows in enumerate(batches):
         _checkins(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
         feed.run_feed(spark, str(tmp_path / "feed"), tables, ("sessions",))
-    closed = [(r["uid"], r["session_start"].day, r["n_checkins"])
+    stored = [(r["uid"], r["session_start"].day, r["n_checkins"])
               for r in spark.read.parquet(tables.sessions).collect()]
-    assert sorted(closed) == [(1, 1, 2), (2, 1, 1), (2, 5, 2)]
+    assert sorted(stored) == [(1, 1, 2), (2, 1, 1), (2, 5, 2), (2, 9, 1)]
     want = feed.sessions(feed.stored_events(spark, tables))
     assert multiset(feed.user_sessions(spark, tables).collect()) == multiset(want.collect())
 
