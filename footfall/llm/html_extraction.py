@@ -1,16 +1,20 @@
 """Main text of web pages, by deducing the template that a host's pages share.
 
 A page is a sequence of tokens: its containers, each known by the path of tags, ids and
-classes that leads to it.  Tokens of one host that occur equally often in each of its pages
-have equal occurrence vectors and form an equivalence class; the vectors are compared by an
-order-free hash that Spark aggregates, so a host of any size is no group of its own.  Valid
-classes, seen on several pages, nest into the host's template.  Containers of the template
-that hold the same text on all their pages are part of it; the others are slots.
+classes that leads to it.  Tokens of one host that hold text on the same pages have equal occurrence vectors
+and form an equivalence class; the vectors are compared by an order-free hash that Spark
+aggregates, so a host of any size is no group of its own.
 
-The main text is what the slots hold, without the parts that are never content: menus,
+A class describes pages that were filled in from one template, and its tokens can be compared
+on exactly those pages.  Tokens whose text changes from page to page are slots; the others are
+fixed.  If the slots hold more text than the fixed tokens, the class is valid and its fixed
+tokens are template.  If they hold less, its pages are copies of each other, and all of it is
+text.  A slot may hold classes of its own: containers that only some of the pages have there.
+
+The main text is what the template leaves, without the parts that are never content: menus,
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments,
-told by tag, id or class.  ``article`` and ``main`` are always content, also where all pages
-of a host are copies.
+told by tag, id or class.  ``article`` and ``main`` are always content, whatever is wrapped
+around them; within them a part is left out only if its whole name says so.
 
 NULL and empty pages have an empty text; pages without a URL count as one host.  Markup that
 is cut off or wrongly nested is read as far as it goes.
@@ -29,8 +33,6 @@ from pyspark.sql import functions as F
 
 from footfall.llm.storage import stored
 
-#: Pages on which a class must occur to be part of a template.
-MIN_PAGES = 3
 #: Up to this many hosts, their templates are sent to every task.
 BROADCAST_HOSTS = 200_000
 
@@ -51,10 +53,29 @@ _SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "spo
                "comment", "comments", "reply", "replies", "discussion", "cookie", "cookies", "consent", "notice", "notices",
                "alert", "popup", "modal", "newsletter", "subscribe", "share", "social", "related", "widget", "login", "search"}
 
+_COMMENTS = {"comment", "comments", "reply", "replies", "discussion"}
+#: Words that add nothing to a part's name, and words that begin the name of a layout, not of a part.
+_PLAIN_WORDS = {"area", "articles", "bar", "block", "body", "bottom", "box", "container", "form", "inner", "item",
+                "items", "left", "links", "list", "page", "posts", "right", "section", "site", "thread", "top", "user", "wrap", "wrapper"}
+_LAYOUT_WORDS = {"has", "no", "with", "without"}
+
+
+def _is_side(tag: str, names: list[list[str]], in_article: bool) -> bool:
+    """Whether a container's tag or one of its names marks it as no main text."""
+    if tag in _ASIDE and not (in_article and tag == "header"):  # an article's own header holds its title
+        return True
+    if tag == "body":
+        return False
+    if in_article or tag in _CONTENT:
+        side = _SIDE_WORDS - {"header"}
+        return any(not side.isdisjoint(name) and side | _PLAIN_WORDS >= {*name} for name in names)
+    return any(name[0] not in _LAYOUT_WORDS and not _SIDE_WORDS.isdisjoint(name) for name in names)
+
 
 def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
     """``(path, is content or may be, text)`` of every block of text, in page order."""
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, outside the main text, inside an article
+    # tag, path, outside the main text, inside an article, among reader comments
+    stack: list[tuple[str, str, bool, bool, bool]] = []
     pieces: list[str] = []
     at = 0
 
@@ -87,11 +108,15 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
                     del stack[depth:]
                     break
             continue
-        _, path, outside, in_article = stack[-1] if stack else ("", "", False, False)
-        names = [w for m in _NAMED.finditer(token[3]) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())]
-        # an article's own header holds its title
-        side = tag in _ASIDE and not (in_article and tag == "header") or tag not in _CONTENT | {"body"} and not _SIDE_WORDS.isdisjoint(names)
-        stack.append((tag, f"{path}>{'.'.join([tag, *names])}", outside or side, in_article or tag in _CONTENT))
+        _, path, outside, in_article, comments = stack[-1] if stack else ("", "", False, False, False)
+        named = (m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(token[3]))
+        names = [words for value in named for name in value.lower().split() if (words := re.findall(r"[a-z]+", name))]
+        side = _is_side(tag, names, in_article)
+        comments = comments or side and any(not _COMMENTS.isdisjoint(name) for name in names)
+        if tag in _CONTENT and not in_article and not comments:
+            outside = False
+        words = [word for name in names for word in name]
+        stack.append((tag, f"{path}>{'.'.join([tag, *words])}", outside or side, in_article or tag in _CONTENT, comments))
     pieces.append(page[at:])
     yield from closed()
 
@@ -102,9 +127,9 @@ def main_text(page: str, template: set[str]) -> str:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and container: how often it holds text, and a hash of all of it."""
+    """For each page and container: a hash of the page, and the length and a hash of all its text."""
     for batch in batches:
-        hosts, paths, counts, texts, pages = [], [], [], [], []
+        hosts, paths, counts, texts, sizes = [], [], [], [], []
         for host, page_id, page in zip(*(batch.column(k).to_pylist() for k in range(3))):
             own: dict[str, list[str]] = {}
             for path, content, text in blocks(page):
@@ -113,11 +138,12 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path, found in own.items():
                 hosts.append(host)
                 paths.append(path)
-                counts.append(xxhash.xxh3_64_intdigest(f"{page_id} {len(found)}") - 2**63)
+                counts.append(xxhash.xxh3_64_intdigest(str(page_id)) - 2**63)
                 texts.append(xxhash.xxh3_64_intdigest("\n".join(found)) - 2**63)
+                sizes.append(sum(map(len, found)))
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
-                                          pa.array(counts, pa.int64()), pa.array(texts, pa.int64())],
-                                         ["host", "path", "occurs", "content"])
+                                          pa.array(counts, pa.int64()), pa.array(texts, pa.int64()), pa.array(sizes, pa.int64())],
+                                         ["host", "path", "occurs", "content", "size"])
 
 
 def _host(url: str):
@@ -128,12 +154,12 @@ def deduce_templates(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     """``(host, paths)``: the containers whose text belongs to the host's template."""
     rows = pages.select(_host(url_col).alias("host"), F.xxhash64(id_col, url_col).alias("page"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    tokens = rows.mapInArrow(_tokens, "host string, path string, occurs long, content long").groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor("occurs").alias("vector"),
-        (F.min("content") == F.max("content")).alias("fixed"))
-    classes = tokens.where(F.col("pages") >= MIN_PAGES).groupBy("host", "vector").agg(
-        F.collect_list(F.when(F.col("fixed") & ~F.col("path").rlike(r">(article|main)\b"), F.col("path"))).alias("paths"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("paths")).alias("paths")).where(F.size("paths") > 0)
+    tokens = rows.mapInArrow(_tokens, "host string, path string, occurs long, content long, size long").groupBy("host", "path").agg(
+        F.bit_xor("occurs").alias("vector"), F.sum("size").alias("size"), (F.min("content") == F.max("content")).alias("fixed"))
+    fixed = F.when(F.col("fixed") & ~F.col("path").rlike(r">(article|main)\b"), F.col("path"))
+    classes = tokens.groupBy("host", "vector").agg(
+        F.sum(F.when(F.col("fixed"), -F.col("size")).otherwise(F.col("size"))).alias("excess"), F.collect_list(fixed).alias("paths"))
+    return classes.where("excess > 0").groupBy("host").agg(F.flatten(F.collect_list("paths")).alias("paths")).where(F.size("paths") > 0)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
