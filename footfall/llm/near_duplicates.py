@@ -19,8 +19,11 @@ Jaccard similarity of at least 3/4; then they differ in at most (|A| + |B|) / 7
   shingle.  The first pass tries one partner for each member of a part, which joins groups
   of near copies without listing their pairs.  The second pass tries every pair that is
   still in different groups, so no link between groups is missed.  Members of a large part
-  are dealt into blocks: the first pass stays within them, the second takes each pair of
-  blocks as a task's unit of work, without those inside the part's largest group.
+  are dealt into blocks: the first pass stays within small ones, the second takes each pair
+  of blocks as a task's unit of work, without those inside the part's largest group.
+* **Crowded parts.** A long notice makes parts equal in many documents that have little else
+  in common.  The second pass doesn't compare the members of such a part.  They meet in
+  their rare shingles instead, whatever their size, which brings all linked ones together.
 
 Copies of a set are one node.  Rows that share an id count as one document.  Texts without
 words, NULL texts and NULL ids link with nothing.
@@ -46,8 +49,12 @@ PARTS = 48
 SMALL = 64
 #: Counters for how common shingles are; those that share one count together.
 COUNTERS = 1 << 20
-#: Members of a part that are compared with each other at a time.
+#: Members of a part that look for a partner among each other in the first pass.
+FIRST_BLOCK = 256
+#: Members of a part that are compared with each other at a time in the second pass.
 BLOCK = 4096
+#: A part is crowded if its members have more than this many others outside their group, on average.
+CROWD = 128
 #: Up to this many documents are named to every task when their sets are read again.
 BROADCAST_IDS = 2_000_000
 
@@ -122,6 +129,15 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
     return counts
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text (id, text)."""
+    for batch in batches:
+        for start, end in slices(batch.column(1)):
+            part = batch.slice(start, end - start)
+            sets = [s.view(np.int64) for s in shingle_sets(part.column(1))]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text its set's size, 128-bit name, sketch, part names and, if it is small, shingles."""
     for batch in batches:
@@ -233,6 +249,39 @@ def _shared(block: int):
     return search
 
 
+def _less_crowded(docs: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(part, id, component)`` of ``members`` (part, id), with the rare shingles of their
+    texts in place of crowded parts."""
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        known = rows.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        return known.select("part", "id", F.coalesce("component", "id").alias("component"))
+
+    placed = grouped(members)
+    size = F.col("count").cast("double")
+    crowded = placed.groupBy("part", "component").count().groupBy("part").agg(F.sum(size).alias("size"), F.sum(size * size).alias("within"))
+    crowded = stored(crowded.where(F.col("size") * F.col("size") - F.col("within") > CROWD * F.col("size")).select("part"), "crowded-parts")
+    ids = stored(placed.join(crowded, "part", "left_semi").select("id").distinct(), "crowded-documents")
+    texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+    counts = _shingle_counts(texts.mapInArrow(_sets, "id long, shingles array<long>"))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sets(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), rarest(batch.column(1), counts)], ["id", "shingles"])
+
+    met = texts.mapInArrow(rare, "id long, shingles array<long>").select(F.explode("shingles").alias("shingle"), "id").distinct()
+    met = met.select(F.xxhash64("shingle", F.lit("rare")).alias("part"), "id")
+    return placed.join(crowded, "part", "left_anti").union(grouped(_in_blocks(met, BLOCK).select("part", "id")))
+
+
+def _in_blocks(members: DataFrame, block: int) -> DataFrame:
+    """``members`` (part, id) of parts with others, in blocks.
+
+    Each part has an order of its own, so groups of near copies grow together across blocks."""
+    order = members.repartition("part").sortWithinPartitions("part", F.xxhash64("part", "id"))
+    return stored(order.mapInArrow(_shared(block), "part long, id long, block long"), "shared-parts")
+
+
 def _block_pairs(members: DataFrame, block: int) -> DataFrame:
     """``members`` of parts with several groups, once for each cell in which they are compared.
 
@@ -297,9 +346,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return rarest(sets, counts)
 
     in_parts = nodes.select(F.explode(F.concat("parts", rare("shingles"))).alias("part"), "id")
-    # members in an order of each part's own, so that groups of near copies grow together across blocks
-    in_parts = in_parts.repartition("part").sortWithinPartitions("part", F.xxhash64("part", "id"))
-    shared = stored(in_parts.mapInArrow(_shared(BLOCK), "part long, id long, block long"), "shared-parts")
+    shared = _in_blocks(in_parts, FIRST_BLOCK)
     sketches = nodes.select("id", "n", "sketch")
 
     def candidates(members: DataFrame, exhaustive: bool) -> DataFrame:
@@ -311,8 +358,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     tried = stored(candidates(blocks, False), "tried-pairs")
     links = stored(_verified(rows, tried), "links")
     groups = stored(connected_components(links), "link-groups")
-    grouped = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = stored(candidates(_block_pairs(grouped, BLOCK), True).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    members = stored(_less_crowded(rows, shared.select("part", "id"), groups), "open-parts")
+    rest = stored(candidates(_block_pairs(members, BLOCK), True).join(tried, ["a", "b"], "left_anti"), "open-pairs")
     more = stored(_verified(rows, rest), "more-links")
     equal = copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     # the groups of the first pass connect the same documents as its links, with fewer edges

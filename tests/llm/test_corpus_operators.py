@@ -152,9 +152,32 @@ def test_common_phrase_brings_no_unlike_documents_together(spark):
     assert max(met.values()) == 1
 
 
+def test_shared_notice_costs_linear_work(spark, monkeypatch):
+    """Unlike documents with a long common notice, and a near copy of every fiftieth one."""
+    compared = []
+    block_pairs = near_duplicates._block_pairs
+
+    def counted(members, block):
+        groups = members.groupBy("part", "component").count().groupBy("part").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("own"))
+        compared.append(groups.agg(F.sum((F.col("n") ** 2 - F.col("own")) / 2)).first()[0] or 0)
+        return block_pairs(members, block)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", counted)
+    notice = " ".join(f"notice{k}" for k in range(104))
+    for size in (500, 2000):
+        texts = {i: f"{notice} " + " ".join(f"d{i}w{k}" for k in range(100)) for i in range(size)}
+        texts |= {size + i: texts[i] + " and an end" for i in range(0, size, 50)}
+        docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+        found = {r.id: r.component for r in near_duplicates.link_documents(docs).collect()}
+        assert found == {i: i % size for i in texts}
+    assert compared[1] <= 5 * max(compared[0], size)
+
+
 def test_large_parts_are_compared_in_blocks(spark, monkeypatch):
     """One group of near copies, pairs of near copies and single texts around common phrases."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "FIRST_BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "CROWD", 5)
     phrase = "one phrase that they all share "
     texts = {i: phrase * 2 + " ".join(f"g{k}" for k in range(60)) + f" end{i}" for i in range(40)}
     texts |= {100 + i: phrase + " ".join(f"p{i // 2}q{k}" for k in range(12)) + f" end{i}" for i in range(40)}
