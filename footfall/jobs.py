@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import activity, footprints, graph, places, prediction, quality, social, suggestions, trajectory
+from footfall.plans import activity, footprints, graph, places, prediction, quality, social, suggestions, trajectory, venues
 from footfall import streaming
 from footfall.operators.stays import stay_points as _stay_points
 from footfall.plans.common import checkin_events
@@ -150,6 +150,14 @@ def building_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return footprints.building_overlaps(read_polygons(spark, tables_dir))
 
 
+def venue_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venues.venue_directory(read_checkins(spark, tables_dir), read_polygons(spark, tables_dir))
+
+
+def unusual_visit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return venues.unusual_visit_days(read_checkins(spark, tables_dir), read_polygons(spark, tables_dir))
+
+
 def duplicate_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.duplicate_footprints(read_polygons(spark, tables_dir))
 
