@@ -56,9 +56,19 @@ def _points_on_plane(points: DataFrame, geom: str, limit: float) -> DataFrame:
     return leveled.withColumns({"_cx": F.floor(F.col("_x") / _size(limit)), "_cy": F.floor(F.col("_y") / _size(limit))})
 
 
+def _reached(a: str, b: str, limit: float) -> Column:
+    """Whether points of a level can lie near an edge between the heights ``a`` and ``b``.
+
+    The level follows from a point's latitude, and points near an edge have about its own."""
+    needs = lambda height: F.log2(F.cosh(height / MERCATOR_RADIUS_M))
+    nearer = F.when(F.signum(a) * F.signum(b) < 0, 0.0).otherwise(F.least(F.abs(a), F.abs(b)))
+    low, high = F.greatest(F.lit(0.0), nearer - 1.01 * _size(limit)), F.greatest(F.abs(a), F.abs(b)) + 1.01 * _size(limit)
+    return (needs(low) <= F.col("_level") + 1e-9) & (needs(high) > F.col("_level") - 1 - 1e-9)
+
+
 def _edge_cells(edges: DataFrame, levels: list[int], limit: float) -> DataFrame:
     """Edges in every cell from which a point can reach them."""
-    at_levels = edges.withColumn("_level", F.explode(F.array(*[F.lit(x) for x in levels])))
+    at_levels = edges.withColumn("_level", F.explode(F.array(*[F.lit(x) for x in levels]))).where(_reached("y1", "y2", limit))
     length = F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1")))
     pieces = F.greatest(F.lit(1), F.ceil(length / _size(limit)).cast("int"))
     cut = at_levels.withColumn("_pieces", pieces).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
@@ -106,8 +116,10 @@ def nearest_within(points: DataFrame, edges: DataFrame, point_key: str, edge_key
     tasks = max(points.sparkSession.sparkContext.defaultParallelism, total // POINTS_PER_TASK)
     dealt = lambda df: df.repartition(tasks, *_CELL, "_salt")
     near = dealt(salted).join(dealt(copied), [*_CELL, "_salt"]).withColumn("distance_m", _distance()).where(F.col("distance_m") <= limit)
-    # an edge is listed in several cells and a polygon has many edges: only its nearest is sent on
-    each = near.groupBy(point_key, edge_key).agg(F.min("distance_m").alias("distance_m"))
-    least = F.min("distance_m").over(Window.partitionBy(point_key))
-    first = each.withColumn("_least", least).where(F.col("distance_m") <= F.col("_least") + same)
+    # a polygon has many edges: a cell sends on only the nearest polygons of its points
+    cell = [*_CELL, "_salt", point_key]
+    each = near.groupBy(*cell, edge_key).agg(F.min("distance_m").alias("distance_m"))
+    nearest = lambda rows, keys: rows.withColumn("_least", F.min("distance_m").over(Window.partitionBy(*keys))).where(
+        F.col("distance_m") <= F.col("_least") + same).select(point_key, edge_key, "distance_m")
+    first = nearest(nearest(each, cell), [point_key])
     return first.groupBy(point_key).agg(F.min(edge_key).alias(edge_key), F.min("distance_m").alias("distance_m"))

@@ -146,3 +146,10 @@ def test_overlaps_of_many_buildings(spark):
 def test_share_of_rows_with_null_vertices(spark):
     rows = spark.createDataFrame([(1, {"building": "yes"}, [[box(0, 0, 5)]]), (2, {"building": "yes"}, [[]])], POLYGONS)
     assert building_overlaps(rows.select("osm_id", "tags", F.col("way"))).count() == 0
+
+
+def test_edges_are_listed_only_where_points_can_be_near(spark):
+    """Points on the equator and in the north need grids of their own; an edge is in the one of its latitude."""
+    edges = spark.createDataFrame([(1, 0.0, 5.0, 9.0, 5.0), (2, 0.0, 5.6e6, 9.0, 5.6e6)], "osm_id long, x1 double, y1 double, x2 double, y2 double")
+    listed = nearest._edge_cells(edges, [0, 1, 2], 50.0).select("osm_id", "_level").distinct().collect()
+    assert sorted(map(tuple, listed)) == [(1, 0), (1, 1), (2, 1)]
