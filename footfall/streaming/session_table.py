@@ -3,7 +3,8 @@
 A session is a run of events without a long gap, so sessions can be joined without their
 events: new events form sessions of their own, and those that touch stored ones merge with
 them.  A micro-batch therefore reads only stored sessions around its own events' times, and
-none of the events before it.
+none of the events before it.  Only sessions that touch are brought together; the others
+are added as they are.
 
 The table is only added to.  A row is a version of the session that begins at its start; the
 newest version counts.  A session that another one has taken in gets a last version without
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.temporal import seconds_between
+from footfall.sources.tables import reliable_checkpoint
 
 _SESSION = ["uid", "session_start", "session_end", "n_checkins"]
 
@@ -32,16 +34,27 @@ def _apart(before: str, after: str, gap_minutes: int) -> Column:
     return seconds_between(before, after) > gap_minutes * 60
 
 
+def _touching(rows: DataFrame, others: DataFrame, gap_minutes: int, how: str) -> DataFrame:
+    """The sessions of ``rows`` that touch one of ``others`` (``left_semi``) or none (``left_anti``)."""
+    other = others.select(F.col("uid").alias("_uid"), F.col("session_start").alias("_start"), F.col("session_end").alias("_end"))
+    touches = ((F.col("uid") == F.col("_uid")) & ~_apart("session_end", "_start", gap_minutes) & ~_apart("_end", "session_start", gap_minutes))
+    return rows.join(other, touches, how).select(*_SESSION)
+
+
 def changed_sessions(stored: DataFrame, fresh: DataFrame, gap_minutes: int) -> DataFrame:
     """The versions to add for ``fresh`` sessions: what they and the ``stored`` ones that they
     touch become, and an empty version for each stored session that begins one no longer.
 
-    Stored sessions don't touch each other, so those that a fresh one touches are all that it
-    can join."""
-    new = fresh.select(F.col("uid").alias("_uid"), F.col("session_start").alias("_start"), F.col("session_end").alias("_end"))
-    touches = ((F.col("uid") == F.col("_uid")) & ~_apart("session_end", "_start", gap_minutes) & ~_apart("_end", "session_start", gap_minutes))
-    touched = stored.join(new, touches, "left_semi").select(*_SESSION, F.lit(True).alias("_stored"))
-    rows = touched.unionByName(fresh.select(*_SESSION, F.lit(False).alias("_stored")))
+    Neither stored sessions nor fresh ones touch each other, so those that a fresh one touches
+    are all that it can join, and one that touches none stays as it is."""
+    touched = reliable_checkpoint(_touching(stored, fresh, gap_minutes, "left_semi"))
+    joining = _touching(fresh, touched, gap_minutes, "left_semi")
+    return _touching(fresh, touched, gap_minutes, "left_anti").unionByName(_joined(touched, joining, gap_minutes))
+
+
+def _joined(stored: DataFrame, fresh: DataFrame, gap_minutes: int) -> DataFrame:
+    """The versions to add for sessions that touch."""
+    rows = stored.withColumn("_stored", F.lit(True)).unionByName(fresh.withColumn("_stored", F.lit(False)))
 
     order = Window.partitionBy("uid").orderBy("session_start", "session_end", "_stored")
     reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -5,7 +5,7 @@ import random
 
 from footfall.plans.social import friend_covisits, friend_visit_influence
 from footfall.sources import schemas
-from footfall.streaming import feed
+from footfall.streaming import feed, session_table
 from footfall.streaming.session_table import changed_sessions, newest_sessions
 
 SESSION = "uid long, session_start timestamp_ntz, session_end timestamp_ntz, n_checkins long"
@@ -40,6 +40,22 @@ def test_sessions_merge_in_any_order(spark):
         assert sorted(map(tuple, newest_sessions(versions, "batch").collect())) == by_hand(events[:(n + 1) * 40])
 
 
+def test_only_touching_sessions_are_joined(spark, monkeypatch):
+    """Of many new sessions, one extends a stored one; the others are stored without being sorted again."""
+    frame = lambda events: spark.createDataFrame(by_hand(events), SESSION)
+    joined, seen = session_table._joined, []
+
+    def counted(stored, fresh, gap):
+        seen.append((stored.count(), fresh.count()))
+        return joined(stored, fresh, gap)
+
+    monkeypatch.setattr(session_table, "_joined", counted)
+    old, new = [(1, 0), (1, 500), (2, 0)], [(1, 20), *((u, 100 * n) for u in (3, 4) for n in range(50))]
+    changed = changed_sessions(frame(old), frame(new), 30).collect()
+    assert sorted(map(tuple, changed)) == by_hand([(1, 0), *new])
+    assert seen == [(1, 1)]
+
+
 def test_old_deliveries_after_new_ones(spark, tmp_path):
     """The second file holds older deliveries; its session had ended long before it came."""
     tables = feed.FeedTables(str(tmp_path / "tables"))
