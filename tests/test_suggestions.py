@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from footfall.operators import suggest as suggest_module
 from footfall.operators.suggest import suggest
 from footfall.plans.suggestions import friend_suggestions
 
@@ -50,3 +51,22 @@ def test_weights_break_ties(spark, max_paths):
     got = suggest(frame(pairs(links), "user long, via long"), frame(pairs(onward), "via long, item long"),
                   frame(pairs(known), "user long, item long"), 4, frame([*weight.items()], "item long, weight long"), max_paths)
     assert {tuple(r) for r in got.collect()} == best(links, onward, known, weight, 4)
+
+
+def test_few_counted_items_are_stored_for_hubs(spark, monkeypatch):
+    """Everybody follows one hub.  Their other neighbours agree on a few items and differ in
+    many: those can't be among the best, so they are counted but not stored."""
+    links = {u: {0, *range(1, 6)} for u in range(100, 140)}
+    onward = {0: set(range(400)), **{v: {*range(4), *range(v * 1000, v * 1000 + 200)} for v in range(1, 6)}}
+    frame = lambda sets, names: spark.createDataFrame(pairs(sets), names)
+    stored, keep = [], suggest_module.reliable_checkpoint
+
+    def counted(df):
+        made = keep(df)
+        stored.append(made.count())
+        return made
+
+    monkeypatch.setattr(suggest_module, "reliable_checkpoint", counted)
+    got = suggest(frame(links, "user long, via long"), frame(onward, "via long, item long"), frame({100: {0}}, "user long, item long"), 3, max_paths=12_000)
+    assert {tuple(r) for r in got.collect()} == best(links, onward, {100: {0}}, {}, 3)
+    assert max(stored) < 40 * 5 * 200 / 10
