@@ -168,3 +168,8 @@ def test_day_type_and_timestamp(spark):
     rows = df.select(day_type("d").alias("k"), event_timestamp("d", "t").alias("ts")).collect()
     assert [r["k"] for r in rows] == ["Weekday", "Weekend", "Weekend"]
     assert str(rows[0]["ts"]) == "2024-01-05 11:59:59" and rows[2]["ts"] is None
+
+
+def test_ring_test_looks_up_no_vertex_by_number(spark):
+    """An edge's two ends come together; only a part's shell is looked up."""
+    assert str(contains_point("way", "geom")).count("get(") <= 6
