@@ -114,11 +114,13 @@ def build_index(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> tupl
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            rows, keys = _packed(batch.column(1), min_chars)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)), pa.array(ids[rows].astype(np.int64))],
-                ["high", "low", "id"])
+            for start, end in slices(batch.column(1)):
+                part = batch.slice(start, end - start)
+                ids = part.column(0).to_numpy(zero_copy_only=False)
+                rows, keys = _packed(part.column(1), min_chars)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[:, 0].view(np.int64)), pa.array(keys[:, 1].view(np.int64)), pa.array(ids[rows].astype(np.int64))],
+                    ["high", "low", "id"])
 
     counted = docs.mapInArrow(keys_of, "high long, low long, id long").groupBy("high", "low").agg(
         F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper")).where(F.col("documents") >= min_docs)
@@ -179,8 +181,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     named like the two new ones are replaced.
     """
 
-    @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
-    def cut(texts: pa.Array, drops: pa.Array) -> pa.Array:
+    def cut_slice(texts: pa.Array, drops: pa.Array) -> pa.Array:
         kept, lines, dropped = [], [], []
         for text, drop in zip(texts.cast(pa.binary()).to_pylist(), drops.to_pylist()):
             text = text or b""
@@ -200,6 +201,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())],
             ["text", "n_lines", "n_dropped"])
 
+    @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
+    def cut(texts: pa.Array, drops: pa.Array) -> pa.Array:
+        # an empty batch still needs an array of the right type
+        parts = [*slices(texts)] or [(0, 0)]
+        return pa.concat_arrays([cut_slice(texts.slice(a, b - a), drops.slice(a, b - a)) for a, b in parts])
+
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(int(_NO_ID)))
     rows = docs.select(key.alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     index, shards = build_index(rows, min_docs, min_chars)

@@ -53,6 +53,8 @@ COUNTERS = 1 << 20
 FIRST_BLOCK = 256
 #: Members of a part that are compared with each other at a time in the second pass.
 BLOCK = 4096
+#: Pairs whose sketches are compared at a time.
+PAIRS_AT_ONCE = 1 << 13
 #: A part is crowded if its members have more than this many others outside their group, on average.
 CROWD = 128
 #: Up to this many documents are named to every task when their sets are read again.
@@ -168,10 +170,10 @@ def _pairs(exhaustive: bool):
         apart = (rows["component"][i] != rows["component"][j]) & ((rows["side"][i] != rows["side"][j]) | (rows["side"][i] == 0))
         i, j = i[apart], j[apart]
         near = np.zeros(i.size, bool)
-        for at in range(0, i.size, 1 << 16):
-            a, b = i[at:at + (1 << 16)], j[at:at + (1 << 16)]
+        for at in range(0, i.size, PAIRS_AT_ONCE):
+            a, b = i[at:at + PAIRS_AT_ONCE], j[at:at + PAIRS_AT_ONCE]
             distance = np.bitwise_count(rows["sketch"][a] ^ rows["sketch"][b]).sum(axis=1, dtype=np.int64)
-            near[at:at + (1 << 16)] = 7 * distance <= rows["n"][a] + rows["n"][b]
+            near[at:at + PAIRS_AT_ONCE] = 7 * distance <= rows["n"][a] + rows["n"][b]
         return i[near], j[near]
 
     def meet(rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:

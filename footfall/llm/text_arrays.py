@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one numpy pass works on; a longer text makes a pass of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
+#: Bytes whose words are hashed at a time; hashing needs about 50 times as much memory.
+HASH_BYTES = (1 << 18) - 2
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -88,7 +90,7 @@ class SpanHashes:
     """64-bit hashes of any spans of a byte array, from one prefix sum over it."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(data.size + 1).bit_length())
+        size = 1 << max(18, int(data.size + 1).bit_length())
         up, self._down = _powers(size)
         self._sums = np.zeros(data.size + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[:data.size], out=self._sums[1:])
@@ -106,8 +108,17 @@ NOT_SPACE[0x09:0x0E] = False
 
 
 def word_hashes(column: pa.Array, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z lower-cased, and each row's offsets in them."""
+    """Hashes of all words, A-Z lower-cased, and each row's offsets in them.
+
+    A word's hash doesn't depend on its place, so memory is bounded however long a text is."""
     data, rows = text_bytes(column)
     data = lower_ascii(data)
     starts, ends = runs(kind[data], rows)
-    return SpanHashes(data).of(starts, ends), np.searchsorted(starts, rows)
+    hashes, first = np.empty(starts.size, np.uint64), 0
+    while first < starts.size:
+        base = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, base + HASH_BYTES, side="right")))
+        near = SpanHashes(data[base:ends[last - 1]])
+        hashes[first:last] = near.of(starts[first:last] - base, ends[first:last] - base)
+        first = last
+    return hashes, np.searchsorted(starts, rows)

@@ -189,7 +189,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", sc
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         automaton = lexicon.automaton()
-        x = np.array([strength(t or "", automaton) for t in texts.to_pylist()], float)
+        x = np.array([strength(t.as_py() or "", automaton) for t in texts], float)
         return pa.array(1 / (1 + np.exp(-np.clip(lexicon.slope * x + lexicon.offset, -30, 30))))
 
     return docs.withColumn(score_col, score(F.col(text_col).cast("string")))
