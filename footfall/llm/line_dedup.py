@@ -167,9 +167,11 @@ def _lines_to_drop(docs: DataFrame, index: DataFrame, shards: int, min_chars: in
                 lost = (found >= 0) & (shard.keepers[found] != ids)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[lost]), pa.array(keys[lost, 0].view(np.int64))], ["id", "line"])
 
-    table = F.broadcast(index) if shards * SHARD_KEYS <= BROADCAST_KEYS else index
     packed = docs.mapInArrow(probes, "shard int, ids binary, keys binary")
-    lost = packed.join(table, "shard").mapInArrow(lookup, "id long, line long")
+    if shards * SHARD_KEYS <= BROADCAST_KEYS:
+        # without a shuffle between packing and lookup, each task would hold a Python worker for either
+        packed, index = stored(packed, "packed-lines"), F.broadcast(index)
+    lost = packed.join(index, "shard").mapInArrow(lookup, "id long, line long")
     return lost.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from footfall.llm.line_dedup import _lines_to_drop, build_index
 from footfall.llm.near_duplicates import shingle_sets
 from footfall.llm.text_arrays import NOT_SPACE, SpanHashes, word_hashes
 
@@ -38,3 +39,13 @@ def test_word_hashes_do_not_depend_on_their_place():
             break
     assert hashes[:len(expected)].tolist() == expected
     assert hashes[at[4] + 1:at[5]].tolist() == hashes[[1, 0]].tolist()
+
+
+def test_line_lookup_needs_one_python_worker_for_each_task(spark, capsys):
+    """Lines are packed in a stage of their own, not in the tasks that look them up."""
+    line = "a line that all three documents hold"
+    docs = spark.createDataFrame([(i, f"{line}\nshort {i}") for i in range(3)], "id long, text string")
+    lost = _lines_to_drop(docs, *build_index(docs), 20)
+    lost.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted((r.id, len(r.lines)) for r in lost.collect()) == [(0, 1), (1, 1)]
