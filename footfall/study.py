@@ -2,7 +2,9 @@
 
 The events, the building layer and the pairs of both are stored first, so every result
 counts the same rows and the spatial join runs once.  Each of the seventeen results is
-then stored as a table that the later ones read.  A log names the tables that the
+then stored as a table that the later ones read, and counted while it is written.  Rows
+that several results share, such as the visits to the winning category, are stored too,
+so the large tables are not filtered again for each of them.  A log names the tables that the
 current run has finished: a run that was stopped goes on after the last of them, over
 the events that it had stored, and a run after a finished one replaces every table.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans import places, social, trajectory
@@ -25,6 +27,15 @@ _COUNTS = ("number_of_checkins", "number_of_friends", "number_of_times_checked_i
 LAST = "trajectory_lines"
 
 
+def _store_counted(df: DataFrame, location: str) -> tuple[DataFrame, dict[str, int]]:
+    """Store ``df`` and count it in the same pass: the stored table, and its ``n_rows`` and
+    ``total`` (absent without a column to sum)."""
+    measures = [F.count(F.lit(1)).alias("n_rows")]
+    measures += [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias("total") for c in _COUNTS if c in df.columns]
+    seen = Observation()
+    return replace_table(df.observe(seen, *measures), location), seen.get
+
+
 class StudyRun:
     """The stored tables of a run and the log of those that are finished."""
 
@@ -50,13 +61,11 @@ class StudyRun:
         location = f"{self._base}/{name}"
         if name in self._done:
             return self._spark.read.parquet(location)
-        made = replace_table(make(), location)
-        n_rows = total = None
-        if step is not None:
-            counts = [c for c in _COUNTS if c in made.columns]
-            summed = F.coalesce(F.sum(counts[0]), F.lit(0)) if counts else F.lit(None)
-            n_rows, total = made.agg(F.count(F.lit(1)), summed.cast("long")).first()
-        self._append([(step, name, n_rows, total)])
+        if step is None:
+            made, seen = replace_table(make(), location), {}
+        else:
+            made, seen = _store_counted(make(), location)
+        self._append([(step, name, seen.get("n_rows"), seen.get("total"))])
         return made
 
     def result(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -80,7 +89,7 @@ def run_study(spark: SparkSession, tables_dir: str, workspace: str | None = None
     pairs = run.table("building_pairs", lambda: places.building_pairs(events, layer, grid=grid))
 
     winner = run.result("busiest_amenity_building", lambda: places.busiest_from_pairs(pairs, layer))
-    visits = places.category_from_pairs(pairs, winner)
+    visits = run.table("category_visits", lambda: places.category_from_pairs(pairs, winner).select("uid", "date", "time"))
     run.result("visits_by_date", lambda: places.visits_by_date(visits))
     run.result("visits_by_day_type", lambda: places.visits_by_day_type(visits))
     run.result("visits_by_day_type_and_part", lambda: places.visits_by_day_type_and_part(visits))
@@ -94,10 +103,11 @@ def run_study(spark: SparkSession, tables_dir: str, workspace: str | None = None
     run.result("cohort_building_visits", lambda: social.cohort_building_visits(typed, cohort, layer))
 
     member = run.result("most_active_member", lambda: trajectory.most_active_member(events, cohort))
-    days = run.result("multi_checkin_days", lambda: trajectory.multi_checkin_days(events, member))
-    sequenced = run.result("sequenced_checkins", lambda: trajectory.sequenced_checkins(events, days))
+    own = run.table("member_events", lambda: events.join(member.select("uid"), "uid", "left_semi"))
+    days = run.result("multi_checkin_days", lambda: trajectory.multi_checkin_days(own, member))
+    sequenced = run.result("sequenced_checkins", lambda: trajectory.sequenced_checkins(own, days))
     legs = run.result("trajectory_legs", lambda: trajectory.trajectory_legs(sequenced))
     daily = run.result("daily_travel_stats", lambda: trajectory.daily_travel_stats(legs))
     longest = run.result("longest_travel_days", lambda: trajectory.longest_travel_days(daily))
-    run.result(LAST, lambda: trajectory.trajectory_lines(events, longest))
+    run.result(LAST, lambda: trajectory.trajectory_lines(own, longest))
     return run.report()

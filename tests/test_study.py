@@ -64,3 +64,37 @@ def test_no_checkins(spark, tmp_path):
     assert [(step, name) for step, name, _, _ in report] == [r[:2] for r in EXPECTED]
     assert all(n_rows == 0 for _, _, n_rows, _ in report)
     assert [total for *_, total in report] == [None if r[3] is None else 0 for r in EXPECTED]
+
+
+def test_results_are_counted_while_they_are_written(spark, tmp_path, monkeypatch):
+    # nothing to read back: the counts can only come from the write
+    monkeypatch.setattr(study, "replace_table", lambda df, location: df.write.parquet(location))
+    run = study.StudyRun(spark, "city", str(tmp_path))
+    run.result("some", lambda: spark.sql("select * from values (2L), (null), (3L), (3L) t(count)"))
+    run.result("only_null", lambda: spark.sql("select cast(null as bigint) num_checkins"))
+    run.result("empty", lambda: spark.range(0).withColumnRenamed("id", "number_of_friends"))
+    run.result("no_count", lambda: spark.range(2))
+    assert _report(run.report()) == [(1, "some", 4, 8), (2, "only_null", 1, 0), (3, "empty", 0, 0), (4, "no_count", 2, None)]
+
+
+def test_shared_rows_are_filtered_once(spark, tmp_path, monkeypatch):
+    tables = _write(tmp_path / "city", golden.frames(spark))
+    read = {}
+
+    def noted(module, name):
+        make = getattr(module, name)
+
+        def noting(rows, *others):
+            read[name] = {f.split("/")[-2] for f in rows.inputFiles()}
+            return make(rows, *others)
+
+        monkeypatch.setattr(module, name, noting)
+
+    of_category = ("visits_by_date", "visits_by_day_type", "visits_by_day_type_and_part")
+    of_member = ("multi_checkin_days", "sequenced_checkins", "trajectory_lines")
+    for name in of_category:
+        noted(study.places, name)
+    for name in of_member:
+        noted(study.trajectory, name)
+    assert _report(study.run_study(spark, tables, str(tmp_path / "tables"), GRID)) == EXPECTED
+    assert read == dict.fromkeys(of_category, {"category_visits"}) | dict.fromkeys(of_member, {"member_events"})
