friend_visit_influence: match check-ins to buildings once

Symptom: friend_visit_influence ran its spatial join twice and read 806 MB of shuffle data for 0.09 GB of input.
Evidence: The event log shows two stages that each read the same 177 MB of points and footprints and ran the ring test, one for users' first visits and one for friends' visits.
Fix: The distinct visits are stored once, and both sides read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1778 -> 1327 s, shuffle 7.23 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 8657 -> 6256 s, shuffle 44.72 -> 45.08 GB, spill 0.00 -> 0.00 GB, read 10.88 -> 10.88 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1620 -> 1085 s, shuffle 6.06 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 454 -> 454 MB.

@@ -21,6 +21,7 @@ from footfall.plans.common import (
     match_points,
     tagged_polygons,
 )
+from footfall.sources.tables import reliable_checkpoint
 
 
 def clean_edges(friends: DataFrame) -> DataFrame:
@@ -232,12 +233,16 @@ def friend_visit_influence(events: DataFrame, polygons: DataFrame, friends: Data
                            raw_checkins: DataFrame | None = None, days_before: int = 7,
                            grid: GridOptions = DEFAULT_GRID) -> DataFrame:
     """First visits to a building that follow a friend's visit there within the
-    ``days_before`` days before, with the number of such friends."""
+    ``days_before`` days before, with the number of such friends.
+
+    The visits are stored: first visits and friends' visits both come from them, and the
+    spatial join would run for each."""
     usable = events.where(F.col("uid").isNotNull() & F.col("date").isNotNull()).select(
         "checkin_id", "uid", "date", "geom"
     )
     rows = tagged_polygons(polygons, "building", grid=grid)
-    visits = match_points(usable, rows, raw_checkins, grid).select("uid", "osm_id", "date").distinct()
+    visits = reliable_checkpoint(
+        match_points(usable, rows, raw_checkins, grid).select("uid", "osm_id", "date").distinct())
     firsts = visits.groupBy("uid", "osm_id").agg(F.min("date").alias("date"))
     edges = clean_edges(friends).select(F.col("aid").alias("uid"), F.col("bid").alias("friend"))
     friend_visits = visits.select(F.col("uid").alias("friend"), "osm_id", F.col("date").alias("friend_date"))
