@@ -98,9 +98,8 @@ def run_study(spark: SparkSession, tables_dir: str, workspace: str | None = None
     cohort = run.result("covisiting_friends", lambda: social.covisiting_friends(visits, friends))
     times = run.result("cohort_visit_times", lambda: social.cohort_visit_times(visits, cohort))
     run.result("cohort_visits_by_day_part", lambda: social.cohort_visits_by_day_part(times))
-    typed = social.with_place_type(pairs)
-    run.result("cohort_place_profile", lambda: social.cohort_place_profile(typed, cohort))
-    run.result("cohort_building_visits", lambda: social.cohort_building_visits(typed, cohort, layer))
+    run.result("cohort_place_profile", lambda: social.cohort_place_profile(social.with_place_type(pairs), cohort))
+    run.result("cohort_building_visits", lambda: social.cohort_building_visits(pairs, cohort, layer))
 
     member = run.result("most_active_member", lambda: trajectory.most_active_member(events, cohort))
     own = run.table("member_events", lambda: events.join(member.select("uid"), "uid", "left_semi"))
